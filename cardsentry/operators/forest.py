@@ -163,12 +163,13 @@ class Forest:
         exceed the JVM's 64 KB method limit (a failed compile costs seconds per query).
         """
         shares = "_leaf_shares"
-        with_shares = df.withColumn(shares, self.leaf_shares())
+        keep = [F.col(c) for c in df.columns]
+        with_shares = df.select(*keep, self.leaf_shares().alias(shares))
         p = self.fraud_probability(F.col(shares))
         if probability:
-            out = with_shares.withColumn(probability, p).drop(shares)
-            return out.withColumn(verdict, (F.col(probability) > 0.5).cast(verdict_type))
-        return with_shares.withColumn(verdict, (p > 0.5).cast(verdict_type)).drop(shares)
+            with_p = with_shares.select(*keep, p.alias(probability))
+            return with_p.select(*keep, F.col(probability), (F.col(probability) > 0.5).cast(verdict_type).alias(verdict))
+        return with_shares.select(*keep, (p > 0.5).cast(verdict_type).alias(verdict))
 
 
 def _double_sql(value: float) -> str:
