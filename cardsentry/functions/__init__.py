@@ -5,7 +5,6 @@ from cardsentry.functions.columns import (
     cutoff,
     days_to_date,
     features_usable,
-    floor_timestamp,
     full_name,
     hour_of,
     is_usable_number,
@@ -21,7 +20,6 @@ __all__ = [
     "cutoff",
     "days_to_date",
     "features_usable",
-    "floor_timestamp",
     "full_name",
     "hour_of",
     "is_usable_number",

@@ -1,9 +1,10 @@
 """Column expressions used across jobs.
 
 All of them are built-in Spark expressions, so they run inside the JVM and
-whole-stage code generation. Time arithmetic is done on TIMESTAMP_NTZ with
-integer microseconds: no value passes through a zoned type or a 32-bit int,
-so results do not depend on the session time zone and do not overflow in 2038.
+whole-stage code generation. Time arithmetic stays on TIMESTAMP_NTZ, with
+integer microseconds or calendar fields: no value passes through a zoned type
+or a 32-bit int, so results do not depend on the session time zone and do not
+overflow in 2038.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from cardsentry.schemas import FEATURES
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 # Fraud alerts and confirmations sent per scored transaction.
 FRAUD_ALERT_PREFIX = "🔻 Please cancel this transaction "
@@ -46,25 +46,20 @@ def days_to_date(c: Column | str) -> Column:
     return F.date_from_unix_date(_col(c).cast("int"))
 
 
-def micros_since_epoch(ts: Column | str) -> Column:
-    """TIMESTAMP_NTZ -> microseconds since 1970-01-01, without any time zone."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), _col(ts))
-
+def to_second(ts: Column | str) -> Column:
+    """Cut a TIMESTAMP_NTZ to the whole second, toward the past.
 
-def floor_timestamp(ts: Column | str, unit_micros: int) -> Column:
-    """Truncate a TIMESTAMP_NTZ toward the past to a multiple of ``unit_micros``."""
+    Built from the calendar fields of the zone-free value (``timestamp_diff``
+    would first cast to a zoned timestamp in the session time zone).
+    """
     t = _col(ts)
-    return F.timestamp_add("MICROSECOND", -F.pmod(micros_since_epoch(t), F.lit(unit_micros)), t)
-
-
-def to_second(ts: Column | str) -> Column:
-    """Cut a TIMESTAMP_NTZ to the whole second, toward the past."""
-    return floor_timestamp(ts, MICROS_PER_SECOND)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t))
 
 
 def hour_of(ts: Column | str) -> Column:
     """Clock hour of a TIMESTAMP_NTZ, still zone-free (``date_trunc`` would return a zoned type)."""
-    return floor_timestamp(ts, MICROS_PER_HOUR)
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def ntz_literal(value: str) -> Column:

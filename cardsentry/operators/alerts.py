@@ -10,6 +10,8 @@ scoring and nothing is sent from the Spark driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +32,18 @@ SELECT trans_num, is_fraud,
 FROM scored_txns
 WHERE trans_num IS NOT NULL
 """
+
+
+def deliver_alerts(outbox: DataFrame, send: Callable[[str], object]) -> None:
+    """Hand every message of ``outbox`` to ``send`` (for example a chat-API client).
+
+    Runs on the executors, partition by partition; the driver only waits.
+    ``send`` is called once per message and must be safe to call again for the
+    same message: a retried task resends its partition (at-least-once).
+    """
+
+    def send_partition(rows: Iterable) -> None:
+        for row in rows:
+            send(row["message"])
+
+    outbox.select("message").where("message IS NOT NULL").foreachPartition(send_partition)

@@ -2,9 +2,10 @@
 
 The fit uses Spark ML's distributed ``RandomForestClassifier`` (histogram
 aggregation on the executors). Its input is the balanced training set, which
-is small compared with the history, so it is laid out in a fixed order and
-persisted before the many passes of tree growing: the same seed then gives
-the same forest however the history was partitioned.
+is small compared with the history, so it is laid out in a fixed order (hashed
+on the whole row, so no single key can crowd one partition) and persisted
+before the many passes of tree growing: the same seed then gives the same
+forest however the history was partitioned.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def train(balanced: DataFrame, features: tuple[str, ...] = FEATURES, layout_part
     n_parts = layout_partitions or max(1, balanced.sparkSession.sparkContext.defaultParallelism)
     stable = (
         balanced.select(KEY, *features, F.col(LABEL).cast("double").alias(LABEL))
-        .repartition(n_parts, KEY)
+        .repartition(n_parts, KEY, *features)
         .sortWithinPartitions(KEY, *features)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

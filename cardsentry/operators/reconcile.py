@@ -33,8 +33,12 @@ JOIN scored_txns p ON s.trans_num = p.trans_num
 
 
 def unscored(source: DataFrame, scored: DataFrame) -> DataFrame:
-    """Source rows with an id that appears nowhere in the scored table (repeats kept)."""
-    ids = scored.select(KEY).where(F.col(KEY).isNotNull())
+    """Source rows with an id that appears nowhere in the scored table (repeats kept).
+
+    The scored ids are made distinct first: partial aggregation collapses an id
+    stored many times before the shuffle, and the join reuses that partitioning.
+    """
+    ids = scored.select(KEY).where(F.col(KEY).isNotNull()).distinct()
     return source.where(F.col(KEY).isNotNull()).join(ids, on=KEY, how="left_anti")
 
 

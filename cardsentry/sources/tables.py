@@ -42,7 +42,10 @@ def read_labelled(spark: SparkSession, path: str, fmt: str = "parquet", infer_sc
     only exists for exploring an unknown file: inference reads ``zip`` as a number.
     """
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("encoding", "UTF-8")
+        reader = (
+            spark.read.option("header", True).option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        )
         if infer_schema:
             return reader.option("inferSchema", True).csv(path)
         return reader.schema(LABELLED_SCHEMA).option("enforceSchema", False).csv(path)

@@ -16,8 +16,11 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    active = spark.sparkContext.getCheckpointDir()
+    if configured and not active:
+        # Set as a session conf only: hand the same folder to DataFrame.checkpoint.
+        spark.sparkContext.setCheckpointDir(configured)
+    configured = configured or active
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach "

@@ -73,3 +73,15 @@ def test_latest_fraud_breaks_ties_by_id(spark):
 def test_time_filter_reaches_the_scan(spark, sf001):
     plan = dashboard.fraud_cases_24h(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "trans_date_trans_time" in plan.split("PushedFilters")[1][:400]
+
+
+def test_alerts_are_delivered_once_each_from_the_executors(spark, sf001):
+    sent = spark.sparkContext.accumulator(0)
+
+    def fake_sender(message):
+        # Stands in for a chat client; it only counts the calls.
+        sent.add(1)
+
+    messages = dashboard.alert_messages(spark, sf001)
+    alerts.deliver_alerts(messages, fake_sender)
+    assert sent.value == messages.count()

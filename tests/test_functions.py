@@ -49,6 +49,10 @@ def test_truncation_does_not_depend_on_session_zone(spark):
         assert r.h == dt.datetime(2026, 3, 8, 2, 0)
         assert r.s == dt.datetime(2026, 3, 8, 2, 30, 15)
         assert r.o == dt.datetime(1969, 12, 31, 23, 59, 59)
+        c = spark.range(1).select(C.cutoff("2026-03-09 00:00:00", 24).alias("c"),
+                                  C.micros_to_timestamp(F.lit(1772935200000000)).alias("m")).first()
+        assert c.c == dt.datetime(2026, 3, 8, 0, 0)
+        assert c.m == dt.datetime(2026, 3, 8, 2, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

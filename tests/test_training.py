@@ -113,3 +113,18 @@ def test_trained_forest_quality_and_reload(spark, sf001):
         assert sum(r.prediction == r.is_fraud for r in rows) / len(rows) >= 0.7
     reloaded = history.model_save_reload(spark, sf001)
     assert reloaded.where(~F.col("same")).count() == 0
+
+
+def test_labelled_csv_export_reads_like_the_table(spark, sf001):
+    import tempfile
+
+    from cardsentry.sources.tables import read_labelled
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = read_labelled(spark, f"{sf001}/fraud_test.parquet")
+    (table.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(f"{folder}/fraud_test_csv"))
+    again = read_labelled(spark, f"{folder}/fraud_test_csv", fmt="csv")
+    assert again.schema == table.schema
+    assert_same_rows(spark_rows(again), spark_rows(table))
