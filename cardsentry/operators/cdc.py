@@ -189,3 +189,102 @@ def normalised_fields() -> list[Column]:
 def normalised_changes(classified: DataFrame) -> DataFrame:
     """Accepted records of a :func:`classify` result, already in scored-table layout (no verdict)."""
     return _route(classified, F.col(REASON).isNull(), normalised_fields())
+
+
+# The refusal rules restated in DuckDB SQL over ``change_events``: relation
+# ``classified`` holds every record with its reason (NULL = accepted), the
+# parsed after-image ``a`` and the change type ``op``.
+_STRING_FIELDS = ("merchant", "category", "first", "last", "gender", "street", "city", "state", "zip", "job",
+                  "trans_num")
+_LONG_FIELDS = ("trans_date_trans_time", "cc_num", "dob", "unix_time")
+_DOUBLE_FIELDS = ("amt", "lat", "long", "merch_lat", "merch_long")
+
+
+def _wrong_type_sql() -> str:
+    checks = [f"coalesce(json_type(a, '$.{f}') NOT IN ('VARCHAR', 'NULL'), false)" for f in _STRING_FIELDS]
+    checks += [f"coalesce(json_type(a, '$.{f}') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)" for f in _LONG_FIELDS]
+    checks.append("coalesce(json_type(a, '$.city_pop') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)")
+    checks.append("coalesce(json_type(a, '$.city_pop') IN ('BIGINT', 'UBIGINT') "
+                  "AND TRY_CAST(a->>'$.city_pop' AS INTEGER) IS NULL, false)")
+    checks += [
+        f"coalesce(json_type(a, '$.{f}') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL') "
+        f"AND NOT (json_type(a, '$.{f}') = 'VARCHAR' AND a->>'$.{f}' = 'NaN'), false)"
+        for f in _DOUBLE_FIELDS
+    ]
+    return "\n      OR ".join(checks)
+
+
+def _wire_value_sql(f: str) -> str:
+    if f in _STRING_FIELDS:
+        return f"a->>'$.{f}'"
+    if f in _DOUBLE_FIELDS:
+        return f"CASE WHEN json_type(a, '$.{f}') = 'VARCHAR' THEN 'NaN'::DOUBLE ELSE CAST(a->>'$.{f}' AS DOUBLE) END"
+    if f == "city_pop":
+        return f"CAST(a->>'$.{f}' AS INTEGER)"
+    return f"CAST(a->>'$.{f}' AS BIGINT)"
+
+
+_BAD_FEATURE_SQL = " OR ".join(
+    [f"w.{f} IS NULL OR isnan(w.{f})" for f in _DOUBLE_FIELDS] + ["w.city_pop IS NULL", "w.unix_time IS NULL"]
+)
+
+_CLASSIFIED_CTES = f"""
+parsed AS (
+  SELECT kafka_partition, kafka_offset, value,
+         CASE WHEN value IS NOT NULL AND json_valid(value) THEN value::JSON END AS j
+  FROM change_events
+),
+env AS (
+  SELECT *, json_type(j) AS jt, json_type(j, '$.payload') AS pt, json_type(j, '$.payload.after') AS at_,
+         json_extract(j, '$.payload.after') AS a, j->>'$.payload.op' AS op
+  FROM parsed
+),
+wire AS (
+  SELECT *, {", ".join(f"{_wire_value_sql(f)} AS {f}" for f in WIRE_SCHEMA.fieldNames())}
+  FROM env
+),
+classified AS (
+  SELECT w.*, CASE
+    WHEN w.value IS NULL THEN 'tombstone'
+    WHEN w.j IS NULL OR w.jt <> 'OBJECT'
+      OR coalesce(w.pt NOT IN ('OBJECT', 'NULL'), false)
+      OR coalesce(w.at_ NOT IN ('OBJECT', 'NULL'), false)
+      OR coalesce(w.at_ = 'OBJECT' AND ({_wrong_type_sql()}), false)
+      OR coalesce(w.op NOT IN ('c', 'r', 'u', 'd'), false) THEN 'malformed'
+    WHEN w.op = 'd' THEN 'delete'
+    WHEN w.pt IS NULL OR w.pt = 'NULL' OR w.at_ IS NULL OR w.at_ = 'NULL' THEN 'no_after_image'
+    WHEN w.trans_num IS NULL THEN 'missing_id'
+    WHEN {_BAD_FEATURE_SQL} THEN 'invalid_feature'
+  END AS reason
+  FROM wire w
+)
+"""
+_CLASSIFIED_SQL = "WITH " + _CLASSIFIED_CTES
+
+DECODE_CHANGE_EVENTS_SQL = _CLASSIFIED_SQL + f"""
+SELECT kafka_partition, kafka_offset, op, {", ".join(WIRE_SCHEMA.fieldNames())}
+FROM classified WHERE reason IS NULL
+"""
+
+REJECT_CHANGE_EVENTS_SQL = _CLASSIFIED_SQL + """
+SELECT kafka_partition, kafka_offset, value, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+INGEST_OUTCOME_COUNTS_SQL = _CLASSIFIED_SQL + """
+SELECT coalesce(reason, 'scored') AS outcome, CAST(count(*) AS BIGINT) AS records FROM classified GROUP BY 1
+"""
+
+# Accepted records in scored-table layout (no verdict), as relation ``normalised``.
+NORMALISED_CTES = _CLASSIFIED_CTES.rstrip() + """,
+normalised AS (
+  SELECT make_timestamp(trans_date_trans_time - trans_date_trans_time % 1000000) AS trans_date_trans_time,
+         cc_num, merchant, category, amt, concat_ws(' ', first, last) AS full_name, gender, street, city, state,
+         zip, lat, long, city_pop, job, DATE '1970-01-01' + CAST(dob AS INTEGER) AS dob, trans_num, unix_time,
+         merch_lat, merch_long
+  FROM classified WHERE reason IS NULL
+)
+"""
+
+NORMALISE_AFTER_IMAGES_SQL = "WITH " + NORMALISED_CTES + """
+SELECT * FROM normalised
+"""

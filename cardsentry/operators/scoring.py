@@ -77,8 +77,7 @@ def predict_labelled(cleaned: DataFrame, forest: Forest) -> DataFrame:
 
 # Walk of the node table for DuckDB. ``{candidates}`` must define a relation
 # ``cand`` with a unique ``rid`` and the seven feature columns.
-_FOREST_WALK_SQL = """
-WITH RECURSIVE
+FOREST_WALK_CTES = """
 nodes AS (
   SELECT DISTINCT treeID AS tree, nodeData.id AS id, nodeData.leftChild AS l, nodeData.rightChild AS r,
          nodeData.split.featureIndex AS f, nodeData.split.leftCategoriesOrThreshold[1] AS thr,
@@ -103,6 +102,7 @@ prob AS (
   GROUP BY w.rid
 )
 """
+_FOREST_WALK_SQL = "WITH RECURSIVE " + FOREST_WALK_CTES
 
 _USABLE_SQL = """
 amt IS NOT NULL AND NOT isnan(amt) AND lat IS NOT NULL AND NOT isnan(lat)
@@ -137,7 +137,7 @@ _SOURCE_CANDIDATES_SQL = (
     "SELECT row_number() OVER () AS rid, * FROM source_txns WHERE trans_num IS NOT NULL AND " + _USABLE_SQL
 )
 
-_SCORED_LAYOUT_SQL = """
+SCORED_LAYOUT_SQL = """
 SELECT date_trunc('second', c.trans_date_trans_time) AS trans_date_trans_time,
        c.cc_num, c.merchant, c.category, c.amt, concat_ws(' ', c.first, c.last) AS full_name, c.gender, c.street,
        c.city, c.state, c.zip, c.lat, c.long, c.city_pop, c.job, c.dob, c.trans_num, c.unix_time, c.merch_lat,
@@ -145,12 +145,12 @@ SELECT date_trunc('second', c.trans_date_trans_time) AS trans_date_trans_time,
 FROM cand c JOIN prob p USING (rid)
 """
 
-SCORE_SOURCE_TABLE_SQL = _FOREST_WALK_SQL.format(candidates=_SOURCE_CANDIDATES_SQL) + _SCORED_LAYOUT_SQL
+SCORE_SOURCE_TABLE_SQL = _FOREST_WALK_SQL.format(candidates=_SOURCE_CANDIDATES_SQL) + SCORED_LAYOUT_SQL
 
 BACKFILL_UNSCORED_SOURCE_SQL = _FOREST_WALK_SQL.format(
     candidates=_SOURCE_CANDIDATES_SQL
     + " AND NOT EXISTS (SELECT 1 FROM scored_txns p WHERE p.trans_num = source_txns.trans_num)"
-) + _SCORED_LAYOUT_SQL
+) + SCORED_LAYOUT_SQL
 
 RESCORE_HISTORY_CHANGES_SQL = _FOREST_WALK_SQL.format(
     candidates="SELECT row_number() OVER () AS rid, * FROM scored_txns WHERE " + _USABLE_SQL

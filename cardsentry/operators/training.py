@@ -126,3 +126,48 @@ def feature_vectors(cleaned: DataFrame) -> DataFrame:
 def preview(cleaned: DataFrame, n: int = 20) -> DataFrame:
     """Any ``n`` cleaned rows, for a look at the data (a limit is the point here)."""
     return cleaned.limit(n)
+
+
+# The cleaning and profiling queries restated in DuckDB SQL over the labelled tables.
+_USABLE_SQL = """is_fraud IS NOT NULL
+  AND amt IS NOT NULL AND NOT isnan(amt) AND lat IS NOT NULL AND NOT isnan(lat)
+  AND long IS NOT NULL AND NOT isnan(long) AND city_pop IS NOT NULL AND unix_time IS NOT NULL
+  AND merch_lat IS NOT NULL AND NOT isnan(merch_lat) AND merch_long IS NOT NULL AND NOT isnan(merch_long)"""
+
+PREPARE_TRAINING_ROWS_SQL = f"""
+SELECT trans_num, amt, lat, long, city_pop, unix_time, merch_lat, merch_long, is_fraud
+FROM fraud_train WHERE {_USABLE_SQL}
+"""
+
+CLASS_COUNTS_SQL = f"""
+SELECT 'train' AS dataset, is_fraud, CAST(count(*) AS BIGINT) AS count FROM fraud_train WHERE {_USABLE_SQL} GROUP BY 2
+UNION ALL
+SELECT 'test' AS dataset, is_fraud, CAST(count(*) AS BIGINT) AS count FROM fraud_test WHERE {_USABLE_SQL} GROUP BY 2
+"""
+
+CLASS_RATIO_SQL = f"""
+SELECT CAST(count(*) FILTER (WHERE is_fraud = 1) AS BIGINT) AS fraud_count,
+       CAST(count(*) FILTER (WHERE is_fraud = 0) AS BIGINT) AS non_fraud_count,
+       CAST(count(*) FILTER (WHERE is_fraud = 1) AS DOUBLE)
+         / CAST(nullif(count(*) FILTER (WHERE is_fraud = 0), 0) AS DOUBLE) AS fraction
+FROM fraud_train WHERE {_USABLE_SQL}
+"""
+
+FEATURE_VECTORS_SQL = f"""
+SELECT trans_num,
+       [amt, lat, long, CAST(city_pop AS DOUBLE), CAST(unix_time AS DOUBLE), merch_lat, merch_long] AS features,
+       is_fraud
+FROM fraud_train WHERE {_USABLE_SQL}
+"""
+
+_QUARANTINE_REASON_SQL = """CASE
+  WHEN is_fraud IS NULL THEN 'null_label'
+  WHEN amt IS NULL OR lat IS NULL OR long IS NULL OR city_pop IS NULL OR unix_time IS NULL
+       OR merch_lat IS NULL OR merch_long IS NULL THEN 'null_feature'
+  ELSE 'nan_feature' END"""
+
+QUARANTINE_LABELLED_ROWS_SQL = f"""
+SELECT 'train' AS dataset, _c0, trans_num, {_QUARANTINE_REASON_SQL} AS reason FROM fraud_train WHERE NOT ({_USABLE_SQL})
+UNION ALL
+SELECT 'test' AS dataset, _c0, trans_num, {_QUARANTINE_REASON_SQL} AS reason FROM fraud_test WHERE NOT ({_USABLE_SQL})
+"""

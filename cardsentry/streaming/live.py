@@ -23,9 +23,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.functions.columns import hour_of
-from cardsentry.operators.cdc import classify, normalised_changes
+from cardsentry.operators.cdc import NORMALISED_CTES, classify, normalised_changes
 from cardsentry.operators.forest import Forest
 from cardsentry.operators.routing import keep_rows
+from cardsentry.operators.scoring import FOREST_WALK_CTES
 from cardsentry.schemas import EVENT_TIME, FEATURES, LABEL
 from cardsentry.sources.tables import ensure_table, read_written, replace_table, write_load
 
@@ -114,3 +115,26 @@ def read_first_copies(spark: SparkSession, table: str) -> DataFrame:
 def compact_first_copies(spark: SparkSession, table: str) -> None:
     """Fold all loads of a first-copies table into one (reads stay correct before and after)."""
     replace_table(read_first_copies(spark, table), table, FIRST_COPY_SCHEMA)
+
+
+# The live results restated in DuckDB SQL over ``change_events`` and ``forest_nodes``.
+STREAM_FRAUD_PER_HOUR_SQL = (
+    "WITH RECURSIVE " + NORMALISED_CTES.rstrip() + ",\n"
+    + FOREST_WALK_CTES.format(candidates="SELECT row_number() OVER () AS rid, * FROM normalised")
+    + """
+SELECT date_trunc('hour', c.trans_date_trans_time) AS txn_hour, CAST(count(*) AS BIGINT) AS fraud_count
+FROM cand c JOIN prob p USING (rid)
+WHERE p.p_fraud > 0.5
+GROUP BY 1
+"""
+)
+
+STREAM_DEDUPE_CHANGES_SQL = """
+SELECT kafka_partition, kafka_offset, kafka_ts, value
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY value ORDER BY kafka_ts, kafka_partition, kafka_offset) AS copy_number
+  FROM change_events
+  WHERE value IS NOT NULL
+)
+WHERE copy_number = 1
+"""

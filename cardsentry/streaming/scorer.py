@@ -30,9 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.operators.alerts import build_alerts
-from cardsentry.operators.cdc import classify, normalised_changes, rejected_changes
+from cardsentry.operators.cdc import NORMALISED_CTES, classify, normalised_changes, rejected_changes
 from cardsentry.operators.forest import Forest
-from cardsentry.operators.scoring import score_rows
+from cardsentry.operators.scoring import FOREST_WALK_CTES, score_rows
 from cardsentry.schemas import ALERT_SCHEMA, REJECT_SCHEMA
 from cardsentry.sources.tables import append_scored, ensure_scored_table, ensure_table, read_scored, read_written, write_load
 
@@ -125,3 +125,44 @@ def run_until_drained(changes: DataFrame, forest: Forest, sinks: ScoringSinks, c
     """Score everything the source holds now, then stop (``availableNow``); a failed batch raises."""
     query = start_scoring(changes, forest, sinks, checkpoint, trigger={"availableNow": True}, on_written=on_written)
     query.awaitTermination()
+
+
+# What the scorer writes, restated in DuckDB SQL over ``change_events`` and
+# ``forest_nodes``: accepted records, normalised, with the forest's verdict.
+_STREAM_CANDIDATES_SQL = "SELECT row_number() OVER () AS rid, * FROM normalised"
+
+STREAM_SCORE_CHANGES_SQL = (
+    "WITH RECURSIVE " + NORMALISED_CTES.rstrip() + ",\n"
+    + FOREST_WALK_CTES.format(candidates=_STREAM_CANDIDATES_SQL)
+    + """
+SELECT c.trans_date_trans_time, c.cc_num, c.merchant, c.category, c.amt, c.full_name, c.gender, c.street, c.city,
+       c.state, c.zip, c.lat, c.long, c.city_pop, c.job, c.dob, c.trans_num, c.unix_time, c.merch_lat, c.merch_long,
+       CASE WHEN p.p_fraud > 0.5 THEN 1 ELSE 0 END AS is_fraud
+FROM cand c JOIN prob p USING (rid)
+"""
+)
+
+STREAM_ALERT_OUTBOX_SQL = (
+    "WITH RECURSIVE " + NORMALISED_CTES.rstrip() + ",\n"
+    + FOREST_WALK_CTES.format(candidates=_STREAM_CANDIDATES_SQL)
+    + """
+SELECT c.trans_num, CASE WHEN p.p_fraud > 0.5 THEN 1 ELSE 0 END AS is_fraud,
+       CASE WHEN p.p_fraud > 0.5
+            THEN '🔻 Please cancel this transaction #' || split_part(c.trans_num, '-', 1) || ' because it is fraud.'
+            ELSE '🟢 Success: Transaction #' || split_part(c.trans_num, '-', 1) || ' is valid.' END AS message
+FROM cand c JOIN prob p USING (rid)
+"""
+)
+
+APPEND_SCORED_ROWS_SQL = (
+    "WITH RECURSIVE " + NORMALISED_CTES.rstrip() + ",\n"
+    + FOREST_WALK_CTES.format(candidates=_STREAM_CANDIDATES_SQL)
+    + """
+SELECT * FROM scored_txns
+UNION ALL
+SELECT c.trans_date_trans_time, c.cc_num, c.merchant, c.category, c.amt, c.full_name, c.gender, c.street, c.city,
+       c.state, c.zip, c.lat, c.long, c.city_pop, c.job, c.dob, c.trans_num, c.unix_time, c.merch_lat, c.merch_long,
+       CASE WHEN p.p_fraud > 0.5 THEN 1 ELSE 0 END AS is_fraud
+FROM cand c JOIN prob p USING (rid)
+"""
+)

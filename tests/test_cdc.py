@@ -169,3 +169,27 @@ def test_normalised_example(spark):
 def test_json_is_parsed_once_per_record(spark, sf001):
     plan = cdc.decode_changes(read_changes(spark, table_path(sf001, "change_events")))._jdf.queryExecution()
     assert plan.optimizedPlan().toString().count("from_json") == 1
+
+
+SQL_CASES = [
+    ("decode", cdc.DECODE_CHANGE_EVENTS_SQL),
+    ("reject", cdc.REJECT_CHANGE_EVENTS_SQL),
+    ("normalise", cdc.NORMALISE_AFTER_IMAGES_SQL),
+    ("outcomes", cdc.INGEST_OUTCOME_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_matches_reference_sql(spark, folder_name, name, sql):
+    from conftest import assert_same_rows, duck, duck_rows, spark_rows, tables_dir
+
+    folder = tables_dir(folder_name)
+    changes = read_changes(spark, table_path(folder, "change_events"))
+    jobs = {
+        "decode": lambda: cdc.decode_changes(changes),
+        "reject": lambda: cdc.reject_changes(changes),
+        "normalise": lambda: cdc.normalised_changes(cdc.classify(changes)),
+        "outcomes": lambda: cdc.outcome_counts(changes),
+    }
+    assert_same_rows(spark_rows(jobs[name]()), duck_rows(duck(folder), sql))

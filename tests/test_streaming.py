@@ -77,3 +77,18 @@ def test_stream_dedupe_keeps_earliest_copy(spark, odd):
     assert got == expected
     batch = Counter(tuple(r) for r in live.first_copies(read_changes(spark, table_path(odd, "change_events"))).collect())
     assert batch == expected
+
+
+def test_streams_match_reference_sql(spark, sf001):
+    from cardsentry.streaming import scorer
+    from conftest import duck, duck_rows
+
+    con = duck(sf001)
+    for job, sql in [
+        (streams.stream_score_changes, scorer.STREAM_SCORE_CHANGES_SQL),
+        (streams.stream_alert_outbox, scorer.STREAM_ALERT_OUTBOX_SQL),
+        (streams.append_scored_rows, scorer.APPEND_SCORED_ROWS_SQL),
+        (streams.stream_fraud_per_hour, live.STREAM_FRAUD_PER_HOUR_SQL),
+        (streams.stream_dedupe_changes, live.STREAM_DEDUPE_CHANGES_SQL),
+    ]:
+        assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(con, sql))

@@ -128,3 +128,16 @@ def test_labelled_csv_export_reads_like_the_table(spark, sf001):
     again = read_labelled(spark, f"{folder}/fraud_test_csv", fmt="csv")
     assert again.schema == table.schema
     assert_same_rows(spark_rows(again), spark_rows(table))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (history.prepare_training_rows, training.PREPARE_TRAINING_ROWS_SQL),
+    (history.class_counts, training.CLASS_COUNTS_SQL),
+    (history.class_ratio, training.CLASS_RATIO_SQL),
+    (history.feature_vectors, training.FEATURE_VECTORS_SQL),
+    (history.quarantine_labelled_rows, training.QUARANTINE_LABELLED_ROWS_SQL),
+], ids=["prepare", "class_counts", "class_ratio", "feature_vectors", "quarantine"])
+def test_matches_reference_sql(spark, folder_name, job, sql):
+    folder = tables_dir(folder_name)
+    assert_same_rows(spark_rows(job(spark, folder)), duck_rows(duck(folder), sql))
