@@ -39,13 +39,13 @@ def score_source_table(spark: SparkSession, tables: str) -> DataFrame:
     return scoring.score_source(source_table(spark, tables), frozen_forest(spark, tables))
 
 
-def dedupe_scored_table(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+def dedupe_scored_table(spark: SparkSession, tables: str) -> DataFrame:
     """Collapse rows that retried writes stored twice and replace the scored table with the result.
 
-    ``table`` is the scored table to clean; without it, a working copy of the
-    stored ``scored_txns`` rows is made and cleaned.
+    The job loads the stored ``scored_txns`` rows into a scored table of its
+    own, replaces that table with its distinct rows and returns it.
     """
-    path = table or working_scored_table(spark, tables, f"{job_dir(spark, 'dedupe_scored_table')}/scored")
+    path = working_scored_table(spark, tables, f"{job_dir(spark, 'dedupe_scored_table')}/scored")
     replace_table(reconcile.dedupe_rows(read_scored(spark, path)), path, SCORED_SCHEMA, by_date=True)
     return read_scored(spark, path)
 

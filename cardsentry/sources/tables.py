@@ -113,7 +113,7 @@ def read_scored(spark: SparkSession, path: str, keep_partitions: bool = False) -
 
 def replace_table(df: DataFrame, path: str, schema: T.StructType, by_date: bool = False,
                   load_id: str = "compacted") -> None:
-    """Replace the whole table at ``path`` with ``df``.
+    """Replace the whole table at ``path`` with ``df`` (for tables the calling job created).
 
     ``df`` usually reads the same table, so its lineage is cut first with a
     reliable checkpoint in the shared checkpoint folder: the old files are only

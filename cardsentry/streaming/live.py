@@ -11,8 +11,8 @@ offset. Keeping the earliest copy of every distinct value would need state for
 every value ever seen if done inside the stream. Instead each micro-batch
 writes its own earliest copy per value (one map-side partial aggregate and a
 shuffle of one row per value), as an idempotent load of a table, and readers
-take the earliest over the loads. No state store grows with the topic, replays
-are harmless, and a compaction can fold the loads together at any time.
+take the earliest over the loads. No state store grows with the topic and
+replays are harmless.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from cardsentry.operators.forest import Forest
 from cardsentry.operators.routing import keep_rows
 from cardsentry.operators.scoring import FOREST_WALK_CTES
 from cardsentry.schemas import EVENT_TIME, FEATURES, LABEL
-from cardsentry.sources.tables import ensure_table, read_written, replace_table, write_load
+from cardsentry.sources.tables import ensure_table, read_written, write_load
 
 HOURLY_SCHEMA = T.StructType(
     [T.StructField("txn_hour", T.TimestampNTZType(), True), T.StructField("fraud_count", T.LongType(), True)]
@@ -112,11 +112,6 @@ def read_first_copies(spark: SparkSession, table: str) -> DataFrame:
     return _earliest(read_written(spark, table, FIRST_COPY_SCHEMA))
 
 
-def compact_first_copies(spark: SparkSession, table: str) -> None:
-    """Fold all loads of a first-copies table into one (reads stay correct before and after)."""
-    replace_table(read_first_copies(spark, table), table, FIRST_COPY_SCHEMA)
-
-
 # The live results restated in DuckDB SQL over ``change_events`` and ``forest_nodes``.
 STREAM_FRAUD_PER_HOUR_SQL = (
     "WITH RECURSIVE " + NORMALISED_CTES.rstrip() + ",\n"
