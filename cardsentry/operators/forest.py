@@ -9,6 +9,12 @@ tree, whose leaves are the fraud share of the leaf's training rows. The fraud
 probability is the mean of those shares over all trees, exactly as Spark's
 ``RandomForestClassificationModel`` averages normalised leaf statistics.
 
+A node table may repeat a node. Identical copies count once. When one node
+id holds different versions, the table is walked like a relational join:
+every version is followed, and the probability is the mean fraud share over
+all leaves reached (for a table without repeated ids that is exactly the
+per-tree mean).
+
 Scoring is then a plain projection: no UDF, no Python worker, no join and no
 shuffle, and it works unchanged on batch and streaming DataFrames. On a
 synthetic 20M-row input this ran about 2x faster than Spark ML's own
@@ -49,7 +55,7 @@ class Node:
 class Forest:
     """A binary random forest compiled to Spark column expressions."""
 
-    def __init__(self, trees: dict[int, dict[int, Node]], features: tuple[str, ...] = FEATURES):
+    def __init__(self, trees: dict[int, dict[int, list[Node]]], features: tuple[str, ...] = FEATURES):
         if not trees:
             raise ValueError("the forest has no trees")
         self.trees = trees
@@ -57,7 +63,7 @@ class Forest:
         for tree_id, nodes in trees.items():
             self._check_tree(tree_id, nodes)
 
-    def _check_tree(self, tree_id: int, nodes: dict[int, Node]) -> None:
+    def _check_tree(self, tree_id: int, nodes: dict[int, list[Node]]) -> None:
         if 0 not in nodes:
             raise ValueError(f"tree {tree_id} has no root node 0")
         stack = [(0, 0)]
@@ -65,15 +71,19 @@ class Forest:
             node_id, depth = stack.pop()
             if depth > MAX_TREE_DEPTH:
                 raise ValueError(f"tree {tree_id} is deeper than {MAX_TREE_DEPTH} (or has a cycle)")
-            node = nodes.get(node_id)
-            if node is None:
+            versions = nodes.get(node_id)
+            if not versions:
                 raise ValueError(f"tree {tree_id} refers to missing node {node_id}")
-            if node.is_leaf:
-                continue
-            if not 0 <= node.feature < len(self.features) or node.threshold is None:
-                raise ValueError(f"tree {tree_id} node {node_id} has an unusable split")
-            stack.append((node.left, depth + 1))
-            stack.append((node.right, depth + 1))
+            for node in versions:
+                if node.is_leaf:
+                    continue
+                if not 0 <= node.feature < len(self.features) or node.threshold is None:
+                    raise ValueError(f"tree {tree_id} node {node_id} has an unusable split")
+                stack.append((node.left, depth + 1))
+                stack.append((node.right, depth + 1))
+
+    def _repeats_ids(self, tree_id: int) -> bool:
+        return any(len(v) > 1 for v in self.trees[tree_id].values())
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame, features: tuple[str, ...] = FEATURES,
@@ -81,8 +91,8 @@ class Forest:
         """Build a forest from a node table (the ``data`` folder of a saved Spark forest).
 
         At most ``max_nodes + 1`` rows ever reach the driver: a larger table is
-        refused instead of being collected. Repeated copies of a node are
-        tolerated when identical and refused when they disagree.
+        refused instead of being collected. Identical copies of a node count
+        once; different versions of one node id are all kept (see the module notes).
         """
         rows = (
             nodes.select(
@@ -99,17 +109,19 @@ class Forest:
         )
         if len(rows) > max_nodes:
             raise ValueError(f"forest node table has more than {max_nodes} rows; refusing to compile it")
-        trees: dict[int, dict[int, Node]] = {}
+        trees: dict[int, dict[int, list[Node]]] = {}
         for r in rows:
             stats = list(r.stats or [])
             total = sum(stats)
             share = stats[1] / total if len(stats) > 1 and total else 0.0
             node = Node(r.feature if r.feature is not None else -1, r.threshold,
                         r.left if r.left is not None else -1, r.right if r.right is not None else -1, share)
-            tree = trees.setdefault(r.tree, {})
-            if r.id in tree and tree[r.id] != node:
-                raise ValueError(f"tree {r.tree} has two different nodes with id {r.id}")
-            tree[r.id] = node
+            versions = trees.setdefault(r.tree, {}).setdefault(r.id, [])
+            if node not in versions:
+                versions.append(node)
+        for nodes in trees.values():
+            for versions in nodes.values():
+                versions.sort(key=lambda n: (n.feature, n.threshold or 0.0, n.left, n.right, n.fraud_share))
         return cls(trees, features)
 
     @classmethod
@@ -121,32 +133,47 @@ class Forest:
     def num_trees(self) -> int:
         return len(self.trees)
 
-    def _tree_sql(self, nodes: dict[int, Node], node_id: int) -> str:
-        node = nodes[node_id]
-        if node.is_leaf:
-            return _double_sql(node.fraud_share)
-        feature = f"CAST(`{self.features[node.feature]}` AS DOUBLE)"
-        return (
-            f"CASE WHEN {feature} <= {_double_sql(node.threshold)} "
-            f"THEN {self._tree_sql(nodes, node.left)} ELSE {self._tree_sql(nodes, node.right)} END"
-        )
+    def _tree_sql(self, nodes: dict[int, list[Node]], node_id: int, count: bool = False) -> str:
+        """SQL for the fraud share of the leaf reached from ``node_id`` (or, with ``count``,
+        the number of leaves reached, which is above 1 only where a node id repeats)."""
+        terms = []
+        for node in nodes[node_id]:
+            if node.is_leaf:
+                terms.append("1" if count else _double_sql(node.fraud_share))
+                continue
+            feature = f"CAST(`{self.features[node.feature]}` AS DOUBLE)"
+            terms.append(
+                f"CASE WHEN {feature} <= {_double_sql(node.threshold)} "
+                f"THEN {self._tree_sql(nodes, node.left, count)} ELSE {self._tree_sql(nodes, node.right, count)} END"
+            )
+        return terms[0] if len(terms) == 1 else "(" + " + ".join(terms) + ")"
 
     def leaf_shares(self) -> Column:
         """A struct with one field per tree: the fraud share of the leaf the row reaches.
 
         Each tree is one nested ``CASE WHEN``, written as SQL text so the whole
-        forest crosses to the JVM in one call and is parsed there.
+        forest crosses to the JVM in one call and is parsed there. A tree with
+        repeated node ids also gets a ``n<tree>`` field: how many leaves the
+        row reaches in it (its ``t<tree>`` field is then the sum of their shares).
         """
-        fields = ", ".join(f"'t{t}', {self._tree_sql(self.trees[t], 0)}" for t in sorted(self.trees))
-        return F.expr(f"named_struct({fields})")
+        fields = []
+        for t in sorted(self.trees):
+            fields.append(f"'t{t}', {self._tree_sql(self.trees[t], 0)}")
+            if self._repeats_ids(t):
+                fields.append(f"'n{t}', {self._tree_sql(self.trees[t], 0, count=True)}")
+        return F.expr(f"named_struct({', '.join(fields)})")
 
     def fraud_probability(self, shares: Column) -> Column:
-        """Mean of the per-tree shares in ``shares`` (a :meth:`leaf_shares` column)."""
+        """Mean leaf fraud share over all leaves reached, from a :meth:`leaf_shares` column."""
         total = None
         for t in sorted(self.trees):
             term = shares.getField(f"t{t}")
             total = term if total is None else total + term
-        return total / F.lit(float(self.num_trees))
+        repeated = [t for t in sorted(self.trees) if self._repeats_ids(t)]
+        leaves = F.lit(float(self.num_trees - len(repeated)))
+        for t in repeated:
+            leaves = leaves + shares.getField(f"n{t}").cast("double")
+        return total / leaves
 
     def score(self, df: DataFrame, probability: str | None = "p_fraud", verdict: str = "is_fraud",
               verdict_type: str = "int") -> DataFrame:

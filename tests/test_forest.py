@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsentry.operators import scoring
 from cardsentry.operators.forest import Forest
 from cardsentry.plans import history, reconcile
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from conftest import assert_same_rows, duck, duck_rows, spark_rows, tables_dir
 
 CASES = [
     (history.predict_test_set, scoring.PREDICT_TEST_SET_SQL, False),
@@ -19,23 +19,30 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_tree_walk(spark, sf001, job, sql, ordered):
-    assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(duck(sf001), sql), ordered=ordered)
+def test_matches_tree_walk(spark, folder_name, job, sql, ordered):
+    folder = tables_dir(folder_name)
+    assert_same_rows(spark_rows(job(spark, folder)), duck_rows(duck(folder), sql), ordered=ordered)
 
 
-def test_repeated_nodes_are_tolerated_and_conflicts_refused(spark, sf001, odd):
+def test_repeated_nodes(spark, sf001):
     nodes = spark.read.parquet(f"{sf001}/forest_nodes.parquet")
-    assert Forest.from_nodes(nodes.unionByName(nodes)).num_trees == 100
-    leaf = F.col("nodeData.leftChild") < 0
-    broken = nodes.where((F.col("treeID") == 0) & leaf).limit(1).withColumn(
-        "nodeData", F.col("nodeData").withField("impurityStats", F.array(F.lit(1.0), F.lit(2.0)))
-    )
-    with pytest.raises(ValueError):
-        Forest.from_nodes(nodes.unionByName(broken))
-    # The odd copy holds two different nodes under the same (treeID, id): no walk is defined.
-    with pytest.raises(ValueError):
-        Forest.from_nodes(spark.read.parquet(f"{odd}/forest_nodes.parquet"))
+    rows = spark.read.parquet(f"{sf001}/fraud_test.parquet").where("amt IS NOT NULL AND NOT isnan(amt)").limit(200)
+    rows = rows.na.drop(subset=["lat", "long", "city_pop", "unix_time", "merch_lat", "merch_long"])
+    plain = Forest.from_nodes(nodes)
+    copied = Forest.from_nodes(nodes.unionByName(nodes))
+    assert not any(copied._repeats_ids(t) for t in copied.trees)
+    p1 = [r.p_fraud for r in plain.score(rows).collect()]
+    p2 = [r.p_fraud for r in copied.score(rows).collect()]
+    assert p1 == p2
+    # A second version of one leaf: rows reaching that leaf average over both versions.
+    leaf = nodes.where((F.col("treeID") == 0) & (F.col("nodeData.leftChild") < 0)).limit(1)
+    changed = leaf.withColumn("nodeData", F.col("nodeData").withField("impurityStats", F.array(F.lit(1.0), F.lit(3.0))))
+    forked = Forest.from_nodes(nodes.unionByName(changed))
+    assert forked._repeats_ids(0)
+    p3 = [r.p_fraud for r in forked.score(rows).collect()]
+    assert all(abs(a - b) < 0.02 for a, b in zip(p1, p3))
 
 
 def test_oversized_node_table_is_refused(spark, sf001):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.operators import alerts, cdc, scoring
@@ -79,10 +80,12 @@ def test_stream_dedupe_keeps_earliest_copy(spark, odd):
     assert batch == expected
 
 
-def test_streams_match_reference_sql(spark, sf001):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_streams_match_reference_sql(spark, folder_name):
     from cardsentry.streaming import scorer
-    from conftest import duck, duck_rows
+    from conftest import duck, duck_rows, tables_dir
 
+    sf001 = tables_dir(folder_name)
     con = duck(sf001)
     for job, sql in [
         (streams.stream_score_changes, scorer.STREAM_SCORE_CHANGES_SQL),
