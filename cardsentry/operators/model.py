@@ -2,10 +2,9 @@
 
 The fit uses Spark ML's distributed ``RandomForestClassifier`` (histogram
 aggregation on the executors). Its input is the balanced training set, which
-is small compared with the history, so it is laid out in a fixed order (hashed
-on the whole row, so no single key can crowd one partition) and persisted
-before the many passes of tree growing: the same seed then gives the same
-forest however the history was partitioned.
+is small compared with the history, so it is laid out in a fixed order
+(:func:`stable_layout`) and persisted before the many passes of tree growing:
+the same seed then gives the same forest however the history was partitioned.
 """
 
 from __future__ import annotations
@@ -42,18 +41,31 @@ def train(balanced: DataFrame, features: tuple[str, ...] = FEATURES, layout_part
     if missing:
         raise ValueError(f"cannot train the fraud forest: no training rows with {LABEL} = {missing}")
     n_parts = layout_partitions or max(1, balanced.sparkSession.sparkContext.defaultParallelism)
-    stable = (
-        balanced.select(KEY, *features, F.col(LABEL).cast("double").alias(LABEL))
-        .repartition(n_parts, KEY, *features)
-        .sortWithinPartitions(KEY, *features)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    stable = stable_layout(balanced, [KEY, *features, LABEL], n_parts)
+    stable = stable.withColumn(LABEL, F.col(LABEL).cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=[assembler(features), forest(**params)]).fit(stable)
     finally:
         stable.unpersist()
 
 
+def stable_layout(df: DataFrame, columns: list[str], partitions: int) -> DataFrame:
+    """``df`` spread over ``partitions`` by content alone, copies included.
+
+    Identical rows are counted first (map-side partial aggregation collapses a
+    large group of copies before the shuffle), then re-expanded with a copy
+    number; hashing row and copy number spreads even a huge group of copies
+    evenly, and the result does not depend on how ``df`` was partitioned.
+    """
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    expanded = counted.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    return (
+        expanded.repartition(partitions, *columns, "_copy")
+        .sortWithinPartitions(*columns, "_copy")
+        .drop("_copy")
+    )
+
+
 def predict(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Model output with the fraud probability exposed as a plain double ``p_fraud``."""
     out = model.transform(df)

@@ -141,3 +141,16 @@ def test_labelled_csv_export_reads_like_the_table(spark, sf001):
 def test_matches_reference_sql(spark, folder_name, job, sql):
     folder = tables_dir(folder_name)
     assert_same_rows(spark_rows(job(spark, folder)), duck_rows(duck(folder), sql))
+
+
+def test_stable_layout_spreads_copies_and_ignores_input_partitioning(spark):
+    rows = [("hot", 1.0)] * 300 + [(f"k{i}", float(i)) for i in range(100)]
+    df = spark.createDataFrame(rows, "trans_num string, amt double")
+    a = fit.stable_layout(df, ["trans_num", "amt"], 8)
+    b = fit.stable_layout(df.repartition(5), ["trans_num", "amt"], 8)
+    sizes = a.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in sizes) < 150
+    part_a = a.withColumn("p", F.spark_partition_id()).collect()
+    part_b = b.withColumn("p", F.spark_partition_id()).collect()
+    assert sorted(map(tuple, part_a)) == sorted(map(tuple, part_b))
+    assert a.count() == len(rows)
