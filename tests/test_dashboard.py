@@ -85,3 +85,16 @@ def test_alerts_are_delivered_once_each_from_the_executors(spark, sf001):
     messages = dashboard.alert_messages(spark, sf001)
     alerts.deliver_alerts(messages, fake_sender)
     assert sent.value == messages.count()
+
+
+def test_written_scored_table_prunes_days(spark, sf001):
+    from cardsentry.plans.common import working_scored_table
+    from cardsentry.sources.tables import read_scored
+    from cardsentry.sources.workspace import job_dir
+
+    path = working_scored_table(spark, sf001, f"{job_dir(spark, 'test_pruning')}/scored")
+    table = read_scored(spark, path, keep_partitions=True)
+    counted = monitor.fraud_cases(table)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(txn_date" in plan and "txn_date#" in plan.split("PartitionFilters")[1][:200]
+    assert counted.first().fraud_cases == dashboard.fraud_cases_24h(spark, sf001).first().fraud_cases

@@ -95,3 +95,9 @@ def test_streams_match_reference_sql(spark, folder_name):
         (streams.stream_dedupe_changes, live.STREAM_DEDUPE_CHANGES_SQL),
     ]:
         assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(con, sql))
+
+
+def test_micro_batch_scoring_needs_no_shuffle(spark, sf001):
+    plan = _batch_scored(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+    assert plan.count("from_json") == 1
