@@ -135,13 +135,17 @@ class Forest:
 
     def _tree_sql(self, nodes: dict[int, list[Node]], node_id: int, count: bool = False) -> str:
         """SQL for the fraud share of the leaf reached from ``node_id`` (or, with ``count``,
-        the number of leaves reached, which is above 1 only where a node id repeats)."""
+        the number of leaves reached, which is above 1 only where a node id repeats).
+
+        Thresholds are double literals, so an integer feature is compared as a
+        double (Spark widens it), exactly as in a feature vector.
+        """
         terms = []
         for node in nodes[node_id]:
             if node.is_leaf:
                 terms.append("1" if count else _double_sql(node.fraud_share))
                 continue
-            feature = f"CAST(`{self.features[node.feature]}` AS DOUBLE)"
+            feature = f"`{self.features[node.feature]}`"
             terms.append(
                 f"CASE WHEN {feature} <= {_double_sql(node.threshold)} "
                 f"THEN {self._tree_sql(nodes, node.left, count)} ELSE {self._tree_sql(nodes, node.right, count)} END"
