@@ -2,6 +2,7 @@
 
 from cardsentry.functions.columns import (
     alert_message,
+    category_key,
     cutoff,
     days_to_date,
     features_usable,
@@ -17,6 +18,7 @@ from cardsentry.functions.columns import (
 
 __all__ = [
     "alert_message",
+    "category_key",
     "cutoff",
     "days_to_date",
     "features_usable",

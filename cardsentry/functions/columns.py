@@ -91,6 +91,12 @@ def alert_message(is_fraud: Column | str = "is_fraud", trans_num: Column | str =
     )
 
 
+def category_key(c: Column | str = "category") -> Column:
+    """Grouping key of a merchant category: trimmed, lower case, inner white space as '_'; '' becomes NULL."""
+    key = F.regexp_replace(F.lower(F.trim(_col(c))), r"\s+", "_")
+    return F.when(key != "", key)
+
+
 def percent(part: Column, whole: Column) -> Column:
     """100 * part / whole as a double; NULL when whole is 0 (no ANSI division error)."""
     return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.functions.columns import cutoff, hour_of, percent
+from cardsentry.functions.columns import category_key, cutoff, hour_of, percent
 from cardsentry.schemas import EVENT_TIME, LABEL
 
 DEFAULT_AS_OF = "2026-02-01 00:00:00"
@@ -135,3 +135,31 @@ WHERE is_fraud = 1
 ORDER BY trans_date_trans_time DESC NULLS LAST, trans_num ASC NULLS LAST
 LIMIT 10
 """
+
+
+def fraud_by_category(scored: DataFrame, as_of: str = DEFAULT_AS_OF, hours: int = 24) -> DataFrame:
+    """Per normalised category, over the window (strict bound): rows, fraud verdicts and their percentage.
+
+    Categories arrive in mixed case, padded or with spaces for underscores
+    (``FUEL``, `` grocery ``, ``online retail``); they are grouped on one key.
+    Most-flagged categories first.
+    """
+    window = scored.where(_since(scored, as_of, hours, inclusive=False))
+    counted = window.groupBy(category_key("category").alias("category")).agg(
+        F.count(F.lit(1)).alias("txns"), F.count_if(F.col(LABEL) == 1).alias("fraud_count")
+    )
+    return counted.select(
+        "category", "txns", "fraud_count", percent(F.col("fraud_count"), F.col("txns")).alias("fraud_rate")
+    ).orderBy(F.col("fraud_count").desc(), F.col("category").asc_nulls_last())
+
+
+FRAUD_BY_CATEGORY_24H_SQL = """
+SELECT nullif(regexp_replace(lower(trim(category)), '\\s+', '_', 'g'), '') AS category,
+       CAST(count(*) AS BIGINT) AS txns,
+       CAST(count(*) FILTER (WHERE is_fraud = 1) AS BIGINT) AS fraud_count,
+       CAST(count(*) FILTER (WHERE is_fraud = 1) AS DOUBLE) * 100.0 / CAST(count(*) AS DOUBLE) AS fraud_rate
+FROM scored_txns
+WHERE trans_date_trans_time > TIMESTAMP '2026-02-01 00:00:00' - INTERVAL 24 HOUR
+GROUP BY 1
+ORDER BY fraud_count DESC, category ASC NULLS LAST
+"""

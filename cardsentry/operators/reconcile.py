@@ -80,3 +80,22 @@ SELECT DISTINCT * FROM scored_txns
 def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     """A unique bigint per row, computed in place (partition index in the high bits): no shuffle."""
     return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def amount_mismatches(source: DataFrame, scored: DataFrame) -> DataFrame:
+    """Stored verdicts whose amount differs from the source's current amount for the same id.
+
+    The source table is corrected in place while the scorer appended what it
+    saw, so these verdicts were made on a stale amount and are due for
+    rescoring. A null amount on one side only counts as a difference.
+    """
+    pairs = attach_verdicts(source, scored)
+    return pairs.where(~F.col("amt").eqNullSafe(F.col("scored_amt")))
+
+
+AMOUNT_MISMATCHES_SQL = """
+SELECT s.trans_num, s.trans_date_trans_time, s.amt, p.amt AS scored_amt, p.is_fraud
+FROM source_txns s
+JOIN scored_txns p ON s.trans_num = p.trans_num
+WHERE s.amt IS DISTINCT FROM p.amt
+"""

@@ -37,6 +37,11 @@ def latest_fraud(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     return monitor.latest_fraud(scored_table(spark, tables), k)
 
 
+def fraud_by_category_24h(spark: SparkSession, tables: str, as_of: str = monitor.DEFAULT_AS_OF) -> DataFrame:
+    """Rows, fraud verdicts and fraud percentage per merchant category over the last 24 hours."""
+    return monitor.fraud_by_category(scored_table(spark, tables), as_of)
+
+
 def alert_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Alert text for every stored scored row that has an id."""
     return alerts.build_alerts(scored_table(spark, tables))

@@ -19,6 +19,11 @@ def attach_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return reconcile.attach_verdicts(source_table(spark, tables), scored_table(spark, tables))
 
 
+def amount_mismatches(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored verdicts made on an amount the source has since corrected."""
+    return reconcile.amount_mismatches(source_table(spark, tables), scored_table(spark, tables))
+
+
 def row_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored scored row with a table-wide unique ``row_id``."""
     return reconcile.with_row_id(scored_table(spark, tables)).select("row_id", KEY, "amt", LABEL)

@@ -18,6 +18,7 @@ CASES = [
     (dashboard.hourly_fraud_rate, monitor.HOURLY_FRAUD_RATE_SQL, True),
     (dashboard.latest_fraud, monitor.LATEST_FRAUD_SQL, True),
     (dashboard.alert_messages, alerts.ALERT_MESSAGES_SQL, False),
+    (dashboard.fraud_by_category_24h, monitor.FRAUD_BY_CATEGORY_24H_SQL, True),
 ]
 
 
@@ -98,3 +99,12 @@ def test_written_scored_table_prunes_days(spark, sf001):
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(txn_date" in plan and "txn_date#" in plan.split("PartitionFilters")[1][:200]
     assert counted.first().fraud_cases == dashboard.fraud_cases_24h(spark, sf001).first().fraud_cases
+
+
+def test_category_key(spark):
+    from cardsentry.functions.columns import category_key
+
+    # Made-up category spellings.
+    df = spark.createDataFrame([("FUEL",), (" grocery ",), ("online retail",), ("online_retail",), ("  ",), (None,)], "c string")
+    got = [r.k for r in df.select(category_key("c").alias("k")).collect()]
+    assert got == ["fuel", "grocery", "online_retail", "online_retail", None, None]

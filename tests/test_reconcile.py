@@ -16,6 +16,7 @@ CASES = [
     (jobs.attach_verdicts, reconcile.ATTACH_VERDICTS_SQL),
     (jobs.unscored_by_hour, reconcile.UNSCORED_BY_HOUR_SQL),
     (jobs.dedupe_scored_table, reconcile.DEDUPE_SCORED_TABLE_SQL),
+    (jobs.amount_mismatches, reconcile.AMOUNT_MISMATCHES_SQL),
 ]
 
 
