@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,7 +91,7 @@ def test_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     return fit.accuracy(predict_test_set(spark, tables))
 
 
-def _train_balanced(spark: SparkSession, tables: str, seed: int) -> tuple[DataFrame, "fit.PipelineModel"]:
+def _train_balanced(spark: SparkSession, tables: str, seed: int) -> tuple[DataFrame, PipelineModel]:
     balanced = training.balance(cleaned(spark, tables), seed)
     return balanced, fit.train(balanced)
 
@@ -137,7 +138,7 @@ def model_save_reload(spark: SparkSession, tables: str, model_path: str | None =
     model_path = model_path or f"{job_dir(spark, 'model_save_reload')}/model"
     _, model = _train_balanced(spark, tables, seed)
     fit.save_model(model, model_path)
-    fit.save_model(model, model_path)
+    fit.save_model(model, model_path)  # a second save must replace the first, not fail or merge
     reloaded = fit.load_model(model_path)
     rows = cleaned(spark, tables)
     first = model.transform(rows).select(*TRAINING_COLUMNS, F.col("prediction").alias("fresh_prediction"))

@@ -7,12 +7,20 @@ from cardsentry.streaming.live import (
     start_first_copies,
     start_fraud_per_hour,
 )
-from cardsentry.streaming.scorer import ScoringSinks, batch_writer, run_until_drained, start_scoring, stream_key
+from cardsentry.streaming.scorer import (
+    ScoringSinks,
+    batch_writer,
+    prepare_changes,
+    run_until_drained,
+    start_scoring,
+    stream_key,
+)
 
 __all__ = [
     "ScoringSinks",
     "batch_writer",
     "fraud_per_hour_stream",
+    "prepare_changes",
     "read_first_copies",
     "read_fraud_per_hour",
     "run_until_drained",

@@ -1,11 +1,14 @@
 """The change-stream scorer: decode, normalise, score, and fan out to three tables.
 
-Per micro-batch (``foreachBatch``):
-
-1. parse every record once and persist the parsed batch (it feeds two outputs);
-2. write refused records with their reason to the rejects table;
-3. score accepted after-images with the forest and append them to the scored table;
-4. write one alert message per scored row to the outbox (after the table, so
+The streaming plan itself parses every record once, classifies it, normalises
+the after-image and computes the forest's verdict (:func:`prepare_changes`).
+Spark analyses that plan once when the query starts, so the large forest
+expression is not re-analysed for every micro-batch. Per micro-batch
+(``foreachBatch``) the prepared batch is persisted and split:
+
+1. refused records with their reason go to the rejects table;
+2. accepted, scored rows are appended to the scored table;
+3. one alert message per scored row goes to the outbox (after the table, so
    an alert never announces a row that is not stored).
 
 Each write replaces the partitions of its own load id, ``<stream key>-<batch id>``.
@@ -16,7 +19,9 @@ overwrites the first attempt instead of adding rows. Progress lives in the
 checkpoint, so a restarted query resumes after the last committed batch.
 
 Nothing is collected to the driver and there is no shuffle: the whole batch is
-a chain of narrow transformations ending in partitioned Parquet writes.
+a chain of narrow transformations ending in partitioned Parquet writes. The
+filters that split the batch run on the persisted rows, so they cannot be
+pushed below the parse or the forest.
 """
 
 from __future__ import annotations
@@ -27,13 +32,14 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.operators.alerts import build_alerts
-from cardsentry.operators.cdc import NORMALISED_CTES, classify, normalised_changes, rejected_changes
+from cardsentry.operators.cdc import NORMALISED_CTES, REASON, classify, normalised_fields
 from cardsentry.operators.forest import Forest
-from cardsentry.operators.scoring import FOREST_WALK_CTES, score_rows
-from cardsentry.schemas import ALERT_SCHEMA, REJECT_SCHEMA
+from cardsentry.operators.scoring import FOREST_WALK_CTES
+from cardsentry.schemas import ALERT_SCHEMA, LABEL, REJECT_SCHEMA, SCORED_COLUMNS
 from cardsentry.sources.tables import append_scored, ensure_scored_table, ensure_table, read_scored, read_written, write_load
 
 
@@ -71,9 +77,22 @@ def stream_key(checkpoint: str) -> str:
     return "s" + hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def batch_writer(forest: Forest, sinks: ScoringSinks, key: str,
+def prepare_changes(changes: DataFrame, forest: Forest) -> DataFrame:
+    """Every change record with its refusal reason and, for accepted ones, the scored-table row.
+
+    Columns: position, ``value``, ``reason`` (NULL = accepted) and the scored
+    columns (meaningful only where ``reason`` is NULL). Works on batch and
+    streaming DataFrames; the JSON is parsed once.
+    """
+    classified = classify(changes)
+    fields = [F.col(c) for c in ("kafka_partition", "kafka_offset", "value", REASON)] + normalised_fields()
+    rows = classified.select(*fields)
+    return forest.score(rows, probability=None, verdict=LABEL)
+
+
+def batch_writer(sinks: ScoringSinks, key: str,
                  on_written: Callable[[int], None] | None = None) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of the scorer.
+    """The ``foreachBatch`` function of the scorer; it receives :func:`prepare_changes` rows.
 
     ``on_written(batch_id)``, if given, is called after all three tables are
     written and before Spark commits the batch (for metrics or fault drills).
@@ -81,17 +100,15 @@ def batch_writer(forest: Forest, sinks: ScoringSinks, key: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{key}-{batch_id:012d}"
-        classified = classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        scored = None
+        prepared = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_load(rejected_changes(classified), sinks.rejects, load_id)
-            scored = score_rows(normalised_changes(classified), forest).persist(StorageLevel.MEMORY_AND_DISK)
+            refused = prepared.where(F.col(REASON).isNotNull())
+            write_load(refused.select("kafka_partition", "kafka_offset", "value", REASON), sinks.rejects, load_id)
+            scored = prepared.where(F.col(REASON).isNull()).select(*SCORED_COLUMNS)
             append_scored(scored, sinks.scored, load_id)
             write_load(build_alerts(scored), sinks.outbox, load_id)
         finally:
-            if scored is not None:
-                scored.unpersist()
-            classified.unpersist()
+            prepared.unpersist()
         if on_written is not None:
             on_written(batch_id)
 
@@ -109,7 +126,8 @@ def start_scoring(changes: DataFrame, forest: Forest, sinks: ScoringSinks, check
     """
     sinks.ensure(changes.sparkSession)
     writer = (
-        changes.writeStream.foreachBatch(batch_writer(forest, sinks, stream_key(checkpoint), on_written))
+        prepare_changes(changes, forest)
+        .writeStream.foreachBatch(batch_writer(sinks, stream_key(checkpoint), on_written))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )

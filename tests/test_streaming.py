@@ -15,7 +15,7 @@ from cardsentry.sources.changes import read_changes
 from cardsentry.sources.tables import table_path
 from cardsentry.sources.workspace import job_dir
 from cardsentry.streaming import live
-from cardsentry.streaming.scorer import ScoringSinks, batch_writer
+from cardsentry.streaming.scorer import ScoringSinks, batch_writer, prepare_changes
 from conftest import assert_same_rows, spark_rows
 
 
@@ -43,12 +43,13 @@ def test_append_keeps_earlier_rows(spark, sf001):
 def test_replayed_and_empty_batches_add_nothing(spark, sf001):
     sinks = ScoringSinks.under(job_dir(spark, "test_replay"))
     sinks.ensure(spark)
-    write = batch_writer(frozen_forest(spark, sf001), sinks, "s-test")
+    forest = frozen_forest(spark, sf001)
+    write = batch_writer(sinks, "s-test")
     batch = read_changes(spark, table_path(sf001, "change_events"))
-    write(batch, 0)
+    write(prepare_changes(batch, forest), 0)
     once = sinks.read_scored(spark).count(), sinks.read_rejects(spark).count(), sinks.read_outbox(spark).count()
-    write(batch, 0)
-    write(spark.createDataFrame([], CHANGE_RECORD_SCHEMA), 1)
+    write(prepare_changes(batch, forest), 0)
+    write(prepare_changes(spark.createDataFrame([], CHANGE_RECORD_SCHEMA), forest), 1)
     again = sinks.read_scored(spark).count(), sinks.read_rejects(spark).count(), sinks.read_outbox(spark).count()
     assert once == again
     assert once[0] == once[2] and once[0] + once[1] == batch.count()
