@@ -137,15 +137,15 @@ class Forest:
         """SQL for the fraud share of the leaf reached from ``node_id`` (or, with ``count``,
         the number of leaves reached, which is above 1 only where a node id repeats).
 
-        Thresholds are double literals, so an integer feature is compared as a
-        double (Spark widens it), exactly as in a feature vector.
+        Splits read the features as doubles, projected once per row by
+        :meth:`score`, exactly as a feature vector holds them.
         """
         terms = []
         for node in nodes[node_id]:
             if node.is_leaf:
                 terms.append("1" if count else _double_sql(node.fraud_share))
                 continue
-            feature = f"`{self.features[node.feature]}`"
+            feature = f"`{_feature_column(node.feature)}`"
             terms.append(
                 f"CASE WHEN {feature} <= {_double_sql(node.threshold)} "
                 f"THEN {self._tree_sql(nodes, node.left, count)} ELSE {self._tree_sql(nodes, node.right, count)} END"
@@ -195,7 +195,8 @@ class Forest:
         """
         shares = "_leaf_shares"
         keep = [F.col(c) for c in df.columns]
-        with_shares = df.select(*keep, self.leaf_shares().alias(shares))
+        as_doubles = [F.col(f).cast("double").alias(_feature_column(i)) for i, f in enumerate(self.features)]
+        with_shares = df.select(*keep, *as_doubles).select(*keep, self.leaf_shares().alias(shares))
         p = self.fraud_probability(F.col(shares))
         if probability:
             with_p = with_shares.select(*keep, p.alias(probability))
@@ -203,6 +204,11 @@ class Forest:
         return with_shares.select(*keep, (p > 0.5).cast(verdict_type).alias(verdict))
 
 
+def _feature_column(index: int) -> str:
+    """Name of the double copy of feature ``index`` that the compiled trees read."""
+    return f"_feature_{index}"
+
+
 def _double_sql(value: float) -> str:
     """A double literal for Spark SQL that round-trips exactly (``repr`` is the shortest exact form)."""
     v = float(value)
