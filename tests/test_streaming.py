@@ -99,6 +99,7 @@ def test_streams_match_reference_sql(spark, folder_name):
 
 
 def test_micro_batch_scoring_needs_no_shuffle(spark, sf001):
-    plan = _batch_scored(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    changes = read_changes(spark, table_path(sf001, "change_events"))
+    plan = prepare_changes(changes, frozen_forest(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("from_json") == 1
