@@ -14,19 +14,26 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    When the session names none, a folder under the session's SQL warehouse
+    (``spark.sql.warehouse.dir``, shared storage on a cluster) is used and
+    registered as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     active = spark.sparkContext.getCheckpointDir()
+    if not configured and not active:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can reach "
+                "(for example an object-store or HDFS path) before running jobs that write tables"
+            )
+        configured = f"{warehouse.rstrip('/')}/_cardsentry_checkpoints"
     if configured and not active:
-        # Set as a session conf only: hand the same folder to DataFrame.checkpoint.
+        # Named on the session only: hand the same folder to DataFrame.checkpoint.
         spark.sparkContext.setCheckpointDir(configured)
-    configured = configured or active
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach "
-            "(for example an object-store or HDFS path) before running jobs that write tables"
-        )
-    return configured.rstrip("/")
+    return (configured or active).rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
