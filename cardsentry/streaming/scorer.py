@@ -27,6 +27,7 @@ pushed below the parse or the forest.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -43,6 +44,10 @@ from cardsentry.schemas import ALERT_SCHEMA, LABEL, REJECT_SCHEMA, SCORED_COLUMN
 from cardsentry.sources.tables import append_scored, ensure_scored_table, ensure_table, read_scored, read_written, write_load
 
 
+# Target rows per written file and micro-batch task.
+ROWS_PER_FILE = 1_000_000
+
+
 @dataclass(frozen=True)
 class ScoringSinks:
     """Paths of the three tables the scorer writes."""
@@ -90,25 +95,30 @@ def prepare_changes(changes: DataFrame, forest: Forest) -> DataFrame:
     return forest.score(rows, probability=None, verdict=LABEL)
 
 
-def batch_writer(sinks: ScoringSinks, key: str,
-                 on_written: Callable[[int], None] | None = None) -> Callable[[DataFrame, int], None]:
+def batch_writer(sinks: ScoringSinks, key: str, on_written: Callable[[int], None] | None = None,
+                 rows_per_file: int = ROWS_PER_FILE) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of the scorer; it receives :func:`prepare_changes` rows.
 
     ``on_written(batch_id)``, if given, is called after all three tables are
     written and before Spark commits the batch (for metrics or fault drills).
+    The persisted batch is counted and coalesced to about one writing task per
+    ``rows_per_file`` rows, so small micro-batches do not leave one small file
+    per source partition (coalescing merges partitions without a shuffle).
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{key}-{batch_id:012d}"
-        prepared = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            rows = cached.count()
+            prepared = cached.coalesce(max(1, math.ceil(rows / rows_per_file)))
             refused = prepared.where(F.col(REASON).isNotNull())
             write_load(refused.select("kafka_partition", "kafka_offset", "value", REASON), sinks.rejects, load_id)
             scored = prepared.where(F.col(REASON).isNull()).select(*SCORED_COLUMNS)
             append_scored(scored, sinks.scored, load_id)
             write_load(build_alerts(scored), sinks.outbox, load_id)
         finally:
-            prepared.unpersist()
+            cached.unpersist()
         if on_written is not None:
             on_written(batch_id)
 
