@@ -37,5 +37,5 @@ def working_scored_table(spark: SparkSession, tables: str, path: str) -> str:
     load, so a retried job does not double the history.
     """
     ensure_scored_table(spark, path)
-    append_scored(scored_table(spark, tables), path, SCORED_HISTORY_LOAD)
+    append_scored(scored_table(spark, tables), path, SCORED_HISTORY_LOAD, rebalance=True)
     return path

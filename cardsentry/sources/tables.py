@@ -67,17 +67,22 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, by_date:
     spark.createDataFrame([], full).write.mode("ignore").partitionBy(*parts).parquet(path)
 
 
-def write_load(df: DataFrame, path: str, load_id: str, by_date: bool = False) -> None:
+def write_load(df: DataFrame, path: str, load_id: str, by_date: bool = False, rebalance: bool = False) -> None:
     """Write ``df`` as load ``load_id`` of the table at ``path``, replacing only that load's partitions.
 
     With ``by_date`` the rows are also partitioned by the calendar date of the
-    event time, so time-window queries prune whole days.
+    event time, so time-window queries prune whole days. ``rebalance`` is for
+    bulk loads: one shuffle on the date lets adaptive execution merge small
+    outputs and split a crowded day, instead of every task writing a small
+    file for every day it holds.
     """
     out = df
     parts = [LOAD_ID]
     if by_date:
         out = out.withColumn(TXN_DATE, F.to_date(F.col(EVENT_TIME)))
         parts = [TXN_DATE, LOAD_ID]
+        if rebalance:
+            out = out.hint("rebalance", TXN_DATE)
     out = out.withColumn(LOAD_ID, F.lit(load_id))
     (
         out.write.mode("overwrite")
@@ -101,9 +106,9 @@ def ensure_scored_table(spark: SparkSession, path: str) -> None:
     ensure_table(spark, path, SCORED_SCHEMA, by_date=True)
 
 
-def append_scored(df: DataFrame, path: str, load_id: str) -> None:
+def append_scored(df: DataFrame, path: str, load_id: str, rebalance: bool = False) -> None:
     """Append scored rows (scored-table layout) as load ``load_id``; repeating the load changes nothing."""
-    write_load(df.select(*SCORED_COLUMNS), path, load_id, by_date=True)
+    write_load(df.select(*SCORED_COLUMNS), path, load_id, by_date=True, rebalance=rebalance)
 
 
 def read_scored(spark: SparkSession, path: str, keep_partitions: bool = False) -> DataFrame:
@@ -123,6 +128,6 @@ def replace_table(df: DataFrame, path: str, schema: T.StructType, by_date: bool
     out = stable
     parts = [LOAD_ID]
     if by_date:
-        out = out.withColumn(TXN_DATE, F.to_date(F.col(EVENT_TIME)))
+        out = out.withColumn(TXN_DATE, F.to_date(F.col(EVENT_TIME))).hint("rebalance", TXN_DATE)
         parts = [TXN_DATE, LOAD_ID]
     out.withColumn(LOAD_ID, F.lit(load_id)).write.mode("overwrite").partitionBy(*parts).parquet(path)
