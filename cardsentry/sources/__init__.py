@@ -1,6 +1,6 @@
 """Readers and writers at the edges of every job."""
 
-from cardsentry.sources.changes import read_change_stream, read_changes, read_kafka_changes
+from cardsentry.sources.changes import kafka_records, read_change_stream, read_changes, read_kafka_changes
 from cardsentry.sources.tables import (
     append_scored,
     ensure_scored_table,
@@ -20,6 +20,7 @@ __all__ = [
     "ensure_scored_table",
     "ensure_table",
     "job_dir",
+    "kafka_records",
     "read_change_stream",
     "read_changes",
     "read_kafka_changes",

@@ -41,7 +41,14 @@ def read_kafka_changes(spark: SparkSession, options: Mapping[str, str]) -> DataF
     ``subscribe``, ``startingOffsets``, ``maxOffsetsPerTrigger``... Credentials
     come from the caller. Needs the Spark Kafka connector on the classpath.
     """
-    raw = spark.readStream.format("kafka").options(**dict(options)).load()
+    return kafka_records(spark.readStream.format("kafka").options(**dict(options)).load())
+
+
+def kafka_records(raw: DataFrame) -> DataFrame:
+    """Kafka source rows (``key, value, topic, partition, offset, timestamp, ...``) as change records.
+
+    The message bytes are read as UTF-8 text; key and headers are not used.
+    """
     return raw.select(
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),

@@ -193,3 +193,20 @@ def test_matches_reference_sql(spark, folder_name, name, sql):
         "outcomes": lambda: cdc.outcome_counts(changes),
     }
     assert_same_rows(spark_rows(jobs[name]()), duck_rows(duck(folder), sql))
+
+
+def test_kafka_rows_map_to_change_records(spark):
+    import datetime as dt
+
+    from cardsentry.sources.changes import kafka_records
+
+    # A made-up row shaped like the Kafka source's output.
+    ts = dt.datetime(2026, 1, 19, 0, 5, 39)
+    raw = spark.createDataFrame(
+        [(b"k", _msg().encode("utf-8"), "cdc.public.transactions", 3, 42, ts, 0), (None, None, "t", 0, 1, ts, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    records = kafka_records(raw)
+    assert records.schema == CHANGE_RECORD_SCHEMA
+    reasons = [r.reason for r in cdc.classify(records).orderBy("kafka_offset").collect()]
+    assert reasons == ["tombstone", None]
