@@ -30,6 +30,7 @@ def test_matches_reference_sql(spark, folder_name, job, sql, ordered):
 
 
 def _scored(spark, rows):
+    """Scored-table rows made up for the test; unspecified columns are null."""
     base = {f.name: None for f in SCORED_SCHEMA.fields}
     full = [tuple({**base, **r}[f.name] for f in SCORED_SCHEMA.fields) for r in rows]
     return spark.createDataFrame(full, SCORED_SCHEMA)

@@ -27,6 +27,7 @@ def test_birth_date_from_days(spark):
 
 
 def test_full_name_and_short_id(spark):
+    # Names and ids made up for the test.
     df = spark.createDataFrame([(None, "Doe", "abc"), (None, None, "cfcd2084-95d5-65ef"), ("Sam", "Doe", "-x")],
                                "first string, last string, t string")
     rows = df.select(C.full_name().alias("n"), C.short_id("t").alias("s")).collect()
