@@ -16,9 +16,10 @@ all leaves reached (for a table without repeated ids that is exactly the
 per-tree mean).
 
 Scoring is then a plain projection: no UDF, no Python worker, no join and no
-shuffle, and it works unchanged on batch and streaming DataFrames. On a
-synthetic 20M-row input this ran about 2x faster than Spark ML's own
-``transform`` (vector assembly plus a per-row tree walk).
+shuffle, and it works unchanged on batch and streaming DataFrames and in
+plain SQL plans. Per row it is about as fast as Spark ML's own ``transform``
+(20M synthetic rows in ~33 s on 8 threads), without a model object or vector
+assembly.
 """
 
 from __future__ import annotations
