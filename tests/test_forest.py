@@ -54,3 +54,25 @@ def test_oversized_node_table_is_refused(spark, sf001):
 def test_scoring_is_a_projection(spark, sf001):
     plan = reconcile.score_source_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_compiled_forest_agrees_with_spark_ml(spark, sf001):
+    import tempfile
+
+    from cardsentry.operators import model as fit
+    from cardsentry.operators import training
+    from cardsentry.operators.forest import saved_forest_nodes
+
+    cleaned = history.cleaned(spark, sf001)
+    model = fit.train(training.balance(cleaned), numTrees=20)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
+    fit.save_model(model, path)
+    forest = Forest.from_nodes(saved_forest_nodes(spark, path))
+    assert forest.num_trees == 20
+
+    rows = history.cleaned(spark, sf001, "fraud_test")
+    ml = {r.trans_num: (r.p_fraud, r.prediction) for r in fit.predict(rows, model).select("trans_num", "p_fraud", "prediction").collect()}
+    ours = {r.trans_num: (r.p_fraud, r.prediction) for r in scoring.predict_labelled(rows, forest).collect()}
+    assert ml.keys() == ours.keys()
+    assert all(abs(ml[k][0] - ours[k][0]) < 1e-9 for k in ml)
+    assert all(ml[k][1] == ours[k][1] for k in ml)
