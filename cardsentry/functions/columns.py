@@ -92,8 +92,11 @@ def alert_message(is_fraud: Column | str = "is_fraud", trans_num: Column | str =
 
 
 def category_key(c: Column | str = "category") -> Column:
-    """Grouping key of a merchant category: trimmed, lower case, inner white space as '_'; '' becomes NULL."""
-    key = F.regexp_replace(F.lower(F.trim(_col(c))), r"\s+", "_")
+    """Grouping key of a merchant category: lower case, outer white space removed, inner white space as '_'.
+
+    An empty key becomes NULL.
+    """
+    key = F.regexp_replace(F.regexp_replace(F.lower(_col(c)), r"^\s+|\s+$", ""), r"\s+", "_")
     return F.when(key != "", key)
 
 

@@ -154,7 +154,7 @@ def fraud_by_category(scored: DataFrame, as_of: str = DEFAULT_AS_OF, hours: int
 
 
 FRAUD_BY_CATEGORY_24H_SQL = """
-SELECT nullif(regexp_replace(lower(trim(category)), '\\s+', '_', 'g'), '') AS category,
+SELECT nullif(regexp_replace(regexp_replace(lower(category), '^\\s+|\\s+$', '', 'g'), '\\s+', '_', 'g'), '') AS category,
        CAST(count(*) AS BIGINT) AS txns,
        CAST(count(*) FILTER (WHERE is_fraud = 1) AS BIGINT) AS fraud_count,
        CAST(count(*) FILTER (WHERE is_fraud = 1) AS DOUBLE) * 100.0 / CAST(count(*) AS DOUBLE) AS fraud_rate
