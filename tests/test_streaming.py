@@ -103,3 +103,11 @@ def test_micro_batch_scoring_needs_no_shuffle(spark, sf001):
     plan = prepare_changes(changes, frozen_forest(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("from_json") == 1
+
+
+def test_fresh_model_scores_every_accepted_record(spark, sf001):
+    scored = streams.train_and_score_changes(spark, sf001)
+    accepted = cdc.decode_changes(read_changes(spark, table_path(sf001, "change_events")))
+    keys = Counter(r.trans_num for r in scored.select("trans_num").collect())
+    assert keys == Counter(r.trans_num for r in accepted.select("trans_num").collect())
+    assert {r.is_fraud for r in scored.select("is_fraud").distinct().collect()} <= {0, 1}
