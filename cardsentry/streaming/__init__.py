@@ -10,6 +10,7 @@ from cardsentry.streaming.live import (
 from cardsentry.streaming.scorer import (
     ScoringSinks,
     batch_writer,
+    deliver_outbox,
     prepare_changes,
     run_until_drained,
     start_scoring,
@@ -19,6 +20,7 @@ from cardsentry.streaming.scorer import (
 __all__ = [
     "ScoringSinks",
     "batch_writer",
+    "deliver_outbox",
     "fraud_per_hour_stream",
     "prepare_changes",
     "read_first_copies",

@@ -28,20 +28,30 @@ from __future__ import annotations
 
 import hashlib
 import math
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsentry.operators.alerts import build_alerts
+from cardsentry.operators.alerts import build_alerts, deliver_alerts
 from cardsentry.operators.cdc import NORMALISED_CTES, REASON, classify, normalised_fields
 from cardsentry.operators.forest import Forest
 from cardsentry.operators.scoring import FOREST_WALK_CTES
 from cardsentry.schemas import ALERT_SCHEMA, LABEL, REJECT_SCHEMA, SCORED_COLUMNS
-from cardsentry.sources.tables import append_scored, ensure_scored_table, ensure_table, read_scored, read_written, write_load
+from cardsentry.sources.tables import (
+    LOAD_ID,
+    append_scored,
+    ensure_scored_table,
+    ensure_table,
+    read_scored,
+    read_written,
+    write_load,
+)
 
 
 # Target rows per written file and micro-batch task.
@@ -194,3 +204,23 @@ SELECT c.trans_date_trans_time, c.cc_num, c.merchant, c.category, c.amt, c.full_
 FROM cand c JOIN prob p USING (rid)
 """
 )
+
+
+DELIVERED_SCHEMA = T.StructType([T.StructField("outbox_load", T.StringType(), True)])
+
+
+def deliver_outbox(spark: SparkSession, sinks: ScoringSinks, delivered: str, send: Callable[[str], object]) -> None:
+    """Send the outbox messages of every load not delivered yet, then record those loads in ``delivered``.
+
+    The pending messages are fixed with a reliable checkpoint before sending,
+    so the loads recorded are exactly the loads sent. Delivery is at least
+    once: a failure after sending and before recording resends those loads on
+    the next run, never skips them. Messages go out from the executors.
+    """
+    ensure_table(spark, delivered, DELIVERED_SCHEMA)
+    outbox = read_written(spark, sinks.outbox, ALERT_SCHEMA, keep_partitions=True)
+    done = read_written(spark, delivered, DELIVERED_SCHEMA).select(F.col("outbox_load").alias(LOAD_ID))
+    pending = outbox.join(done, on=LOAD_ID, how="left_anti").checkpoint(eager=True)
+    deliver_alerts(pending, send)
+    loads = pending.select(F.col(LOAD_ID).alias("outbox_load")).distinct()
+    write_load(loads, delivered, f"delivery-{uuid.uuid4().hex[:12]}")

@@ -111,3 +111,29 @@ def test_fresh_model_scores_every_accepted_record(spark, sf001):
     keys = Counter(r.trans_num for r in scored.select("trans_num").collect())
     assert keys == Counter(r.trans_num for r in accepted.select("trans_num").collect())
     assert {r.is_fraud for r in scored.select("is_fraud").distinct().collect()} <= {0, 1}
+
+
+def test_outbox_delivery_sends_each_load_once(spark, sf001):
+    from cardsentry.streaming.scorer import deliver_outbox
+
+    work = job_dir(spark, "test_delivery")
+    sinks = ScoringSinks.under(work)
+    sinks.ensure(spark)
+    forest = frozen_forest(spark, sf001)
+    write = batch_writer(sinks, "s-test")
+    changes = read_changes(spark, table_path(sf001, "change_events"))
+    write(prepare_changes(changes, forest), 0)
+    sent = spark.sparkContext.accumulator(0)
+
+    def fake_sender(message):
+        # Stands in for a chat client; it only counts the calls.
+        sent.add(1)
+
+    deliver_outbox(spark, sinks, f"{work}/delivered", fake_sender)
+    first = sent.value
+    assert first == sinks.read_outbox(spark).count()
+    deliver_outbox(spark, sinks, f"{work}/delivered", fake_sender)
+    assert sent.value == first
+    write(prepare_changes(changes.limit(5), forest), 1)
+    deliver_outbox(spark, sinks, f"{work}/delivered", fake_sender)
+    assert sent.value == sinks.read_outbox(spark).count()
