@@ -18,6 +18,9 @@ that stopped between the table write and the checkpoint commit - the replay
 overwrites the first attempt instead of adding rows. Progress lives in the
 checkpoint, so a restarted query resumes after the last committed batch.
 
+A separate step, :func:`deliver_outbox`, drains the outbox through a sender
+the caller supplies and records which loads it delivered.
+
 Nothing is collected to the driver and there is no shuffle: the whole batch is
 a chain of narrow transformations ending in partitioned Parquet writes. The
 filters that split the batch run on the persisted rows, so they cannot be
