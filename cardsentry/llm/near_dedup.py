@@ -7,10 +7,10 @@ linked when their sets have a Jaccard similarity of 0.75 or more.
 2. Every class gets 200 MinHash values. Classes that agree on all five values
    of a band share a bucket; a pair at similarity 0.75 shares none of the 40
    buckets with a chance of 2 in 100,000.
-3. In each bucket every class is compared with the bucket's first one. What
-   this links is joined into components. Only members of one bucket that are
-   still in different components are then compared with each other, in tiles
-   of bounded size, so that a large group of copies costs no pair for each two.
+3. Every class is compared with the first one of its buckets. What this links
+   is joined into components. Only members of one bucket that are still in
+   different components are then compared with each other, in tiles of bounded
+   size, so that a large group of copies costs no pair for each two.
 4. A comparison reads the signatures batch by batch and drops a pair as soon
    as the posterior chance of a similarity of 0.75 falls below
    ``miss_probability``. Full sets confirm every pair that is left.
@@ -104,12 +104,14 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
+            sets = list(_shingle_sets(part["text"]))
+            signatures = [minhash(s).tobytes() if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array([s.tobytes() for s in _shingle_sets(part["text"])], pa.binary())], ["id", "shingles"]
+                [part["doc_id"], pa.array(signatures, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "signature", "shingles"]
             )
 
 
@@ -117,44 +119,64 @@ def _matrix(signatures) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), dtype=np.uint32).reshape(-1, HASHES)
 
 
-def _best_first(similarity: float, miss_probability: float):
+def _linked(one: bytes, other: bytes, similarity_percent: int) -> bool:
+    both = np.frombuffer(one + other, dtype=np.uint64).copy()
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= similarity_percent * (len(both) - common)
+
+
+def _links(similarity_percent: int, miss_probability: float):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pairs in batches:
-            left, right = _matrix(pairs["signature"]), _matrix(pairs["other"])
-            kept = plausible(left, right, similarity, miss_probability)
-            yield pairs.iloc[kept][["a", "b"]].assign(equal=(left[kept] == right[kept]).sum(axis=1).astype("int32"))
+            pairs = pairs.iloc[plausible(_matrix(pairs["signature"]), _matrix(pairs["signature_b"]), similarity_percent / 100, miss_probability)]
+            linked = [_linked(*sets, similarity_percent) for sets in zip(pairs["shingles"], pairs["shingles_b"], strict=True)]
+            yield pairs.loc[linked, ["a", "b"]]
 
     return compare
 
 
-def _within_tile(similarity: float, miss_probability: float):
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        probes, others = tile[tile["probe"]], tile[~tile["probe"]]
-        found = [np.empty((0, 2), dtype=np.int64)]
-        if len(probes) and len(others):
-            signatures, ids, components = _matrix(others["signature"]), others["id"].to_numpy(), others["component"].to_numpy()
-            for i, component, signature in zip(probes["id"], probes["component"], _matrix(probes["signature"]), strict=True):
-                apart = np.flatnonzero(components != component)
-                kept = apart[plausible(np.broadcast_to(signature, (len(apart), HASHES)), signatures[apart], similarity, miss_probability)]
-                found.append(np.stack([np.full(len(kept), i), ids[kept]], axis=1))
-        return pd.DataFrame(np.unique(np.sort(np.concatenate(found), axis=1), axis=0), columns=["a", "b"])
+def _tiles(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, dealt into tiles of bounded size.
 
-    return compare
+    Members outside a bucket's largest component are probes; every probe meets
+    every member in one of the tiles (i, j).
+    """
+    placed = members.join(components, "id", "left").select("bucket", "id", "band", F.coalesce("component", "id").alias("component"))
+    open_buckets = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("n"),
+        (F.sum("count") - F.max("count")).alias("n_probes"),
+    ).where("n_probes > 0")
+    tiles = lambda n: F.ceil(F.col(n) / TILE).cast("int")
+    placed = placed.join(open_buckets, "bucket").withColumns({"across": tiles("n"), "down": tiles("n_probes")})
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    probes = placed.where("component <> main").select("*", own("down").alias("i"), every("across").alias("j"), F.lit(True).alias("probe"))
+    others = placed.select("*", own("across").alias("j"), every("down").alias("i"), F.lit(False).alias("probe"))
+    return probes.unionByName(others).select("bucket", "band", "i", "j", "probe", "id", "component")
 
 
-def _confirm(similarity_percent: int):
-    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pairs in batches:
-            linked = []
-            for one, other in zip(pairs["one"], pairs["other"], strict=True):
-                one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                both = np.concatenate([one, other])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * common >= similarity_percent * (len(both) - common))
-            yield pairs.loc[linked, ["a", "b"]]
+def _tile_links(similarity_percent: int, miss_probability: float):
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        probes, others = tile[tile["probe"]], tile[~tile["probe"]].reset_index(drop=True)
+        found = []
+        if len(probes) and len(others):
+            band, signatures, components = tile["band"].iloc[0], _matrix(others["signature"]), others["component"].to_numpy(copy=True)
+            for probe, signature in zip(probes.itertuples(), _matrix(probes["signature"]), strict=True):
+                mine = components[others["id"] == probe.id]
+                mine = mine[0] if len(mine) else probe.component
+                apart = np.flatnonzero(components != mine)
+                apart = apart[plausible(np.broadcast_to(signature, (len(apart), HASHES)), signatures[apart], similarity_percent / 100, miss_probability)]
+                # Two that share several buckets are compared in the first of them.
+                equal = signatures[apart] == signature
+                apart, equal = (x[equal.reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1) == band] for x in (apart, equal))
+                for other in apart[np.argsort(-equal.sum(axis=1), kind="stable")]:
+                    if components[other] != mine and _linked(probe.shingles, others["shingles"][other], similarity_percent):
+                        found.append((probe.id, others["id"][other]))
+                        components[components == components[other]] = mine  # what one link joins needs no second one
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return confirm
+    return compare
 
 
 def near_duplicates(documents: DataFrame, similarity_percent: int = 75, miss_probability: float = 1e-5) -> DataFrame:
@@ -166,52 +188,31 @@ def near_duplicates(documents: DataFrame, similarity_percent: int = 75, miss_pro
     share a doc_id count as one document. Other columns are ignored.
     """
     work = Workspace(documents.sparkSession, "near_duplicates")
-    similarity = similarity_percent / 100
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = work.keep(texts.mapInArrow(_sign, "doc_id long, n_shingles long, set_key binary, signature binary"))
-    classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"))
-    classes = work.keep(classes)
-    nodes = (
-        signed.join(classes, (signed["doc_id"] == classes["id"]) & (signed["set_key"] == classes["set_key"]))
-        .groupBy("id").agg(F.first("signature").alias("signature"))
-    )
-    nodes = work.keep(nodes)
+    filled = signed.where("n_shingles > 0 and doc_id is not null")
+    classes = work.keep(filled.groupBy("set_key").agg(F.min("doc_id").alias("id")))
+    copies = filled.select("doc_id", "set_key").join(classes, "set_key").where("doc_id <> id").select("doc_id").distinct()
+    single = filled.join(copies, "doc_id", "left_anti").select(F.col("doc_id").alias("id"), "signature")
 
     bucket = ", ".join(f"xxhash64({k}, substring(signature, {4 * BAND_ROWS * k + 1}, {4 * BAND_ROWS}))" for k in range(BANDS))
-    entries = nodes.select("id", F.explode(F.expr(f"array({bucket})")).alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = work.keep(entries.join(shared, "bucket"))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = work.keep(texts.join(ids, "doc_id", "left_semi").mapInArrow(_shingles, "id long, shingles binary"))
-        return work.keep(
-            pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b").mapInPandas(_confirm(similarity_percent), "a long, b long")
-        )
-
-    # Each class against the first of its buckets; the likeliest of these pairs is confirmed.
-    first = members.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    first = first.join(nodes.withColumnRenamed("id", "a"), "a").join(nodes.toDF("b", "other"), "b")
-    first = first.mapInPandas(_best_first(similarity, miss_probability), "a long, b long, equal int")
-    links = confirmed(work.keep(first.groupBy("a").agg(F.max_by("b", F.struct("equal", -F.col("b"))).alias("b"))))
-
-    # Then all that share a bucket and are still apart.
-    components = connected_components(links, work)
-    placed = members.join(components, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    sizes = placed.groupBy("bucket", "component").count()
-    open_buckets = sizes.groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("n"),
-        (F.sum("count") - F.max("count")).alias("n_probes"),
-    ).where("n_probes > 0")
-    tiles = lambda n: F.ceil(F.col(n) / TILE).cast("int")
-    placed = placed.join(open_buckets, "bucket").withColumns({"across": tiles("n"), "down": tiles("n_probes")})
-    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    probes = placed.where("component <> main").select("*", own("down").alias("i"), every("across").alias("j"), F.lit(True).alias("probe"))
-    others = placed.select("*", own("across").alias("j"), every("down").alias("i"), F.lit(False).alias("probe"))
-    tiled = probes.unionByName(others).select("bucket", "i", "j", "probe", "id", "component").join(nodes, "id")
-    apart = tiled.groupBy("bucket", "i", "j").applyInPandas(_within_tile(similarity, miss_probability), "a long, b long")
-    more = confirmed(work.keep(apart.distinct()))
+    entries = single.select("id", F.posexplode(F.expr(f"array({bucket})")).alias("band", "bucket"))
+    members = work.keep(entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket").select("bucket", "band", "id"))
+    buckets = members.groupBy("bucket", "band").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+    buckets = work.keep(buckets)
+    nodes = texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    nodes = work.keep(nodes.mapInArrow(_whole, "id long, signature binary, shingles binary").where("signature IS NOT NULL").dropDuplicates(["id"]))
+
+    # Each class against that first member of its buckets with which it shares most of them.
+    first = members.join(buckets.select("bucket", "first"), "bucket").where("id <> first").groupBy("id", "first").count()
+    first = first.groupBy("id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("b")).withColumnRenamed("id", "a")
+    first = first.join(nodes.withColumnRenamed("id", "a"), "a").join(nodes.toDF("b", "signature_b", "shingles_b"), "b")
+    links = work.keep(first.mapInPandas(_links(similarity_percent, miss_probability), "a long, b long"))
+
+    # Then all that share a bucket and are still apart. Of buckets with the same members the one of the first band counts.
+    distinct = buckets.groupBy("first", "n", "ids").agg(F.min_by("bucket", "band").alias("bucket")).select("bucket")
+    tiles = _tiles(members.join(distinct, "bucket"), connected_components(links, work)).join(nodes, "id").groupBy("bucket", "i", "j")
+    more = work.keep(tiles.applyInPandas(_tile_links(similarity_percent, miss_probability), "a long, b long"))
 
     components = connected_components(links.unionByName(more), work)
     groups = classes.join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
