@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from cardsentry.llm.arrays import hash_words, shingle_hashes, text_slices
+from cardsentry.llm.arrays import hash_words, mixed, shingle_hashes, text_slices
 
 TILE_WORDS = 5
 BLOCK_CHARS = 8_000_000
@@ -25,63 +25,76 @@ BLOCK_CHARS = 8_000_000
 _PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
-def tile_coverage(item_at: np.ndarray, text_at: np.ndarray, item_words: int, tile_words: int) -> float:
-    """Share of an item's words that greedy tiling covers.
+def _free_runs(free: np.ndarray, size: int) -> np.ndarray:
+    """For each place with ``size`` places from it on, whether all of these are free."""
+    total = np.concatenate([[0], np.cumsum(free)])
+    return total[size:] - total[:-size] == size
 
-    ``item_at`` and ``text_at`` are the places of equal windows of
-    ``tile_words`` words. Windows that follow each other in both are one match.
+
+def tile_coverage(item: np.ndarray, text: np.ndarray, tile_words: int) -> float:
+    """Share of an item's words that greedy string tiling covers; both are hashes of windows of ``tile_words`` words.
+
+    As in running Karp-Rabin, the search length halves from round to round,
+    hashes of longer runs are made from those of shorter ones, and a match
+    grows as far as it can before its words are marked on both sides.
     """
+    levels = [(item, text)]
+    while min(map(len, levels[-1])) > (step := 1 << len(levels) - 1):
+        levels.append(tuple(mixed(x[:-step] * np.uint64(0x9E3779B97F4A7C15) + x[step:]) for x in levels[-1]))
+    free_item, free_text = np.ones(len(item), dtype=bool), np.ones(len(text), dtype=bool)
     covered = 0
-    while len(item_at):
-        order = np.lexsort((item_at, text_at - item_at))
-        item_at, text_at = item_at[order], text_at[order]
-        follows = (np.diff(item_at) == 1) & (np.diff(text_at) == 1)
-        starts = np.flatnonzero(np.concatenate([[True], ~follows]))
-        lengths = np.diff(np.append(starts, len(item_at)))
-        best = int(np.argmax(lengths))
-        size = int(lengths[best]) + tile_words - 1
-        covered += size
-        i, t = item_at[starts[best]], text_at[starts[best]]
-        free = ((item_at + tile_words <= i) | (item_at >= i + size)) & ((text_at + tile_words <= t) | (text_at >= t + size))
-        item_at, text_at = item_at[free], text_at[free]
-    return covered / item_words
+    for level in reversed(range(len(levels))):
+        in_item, in_text = levels[level]
+        size = 1 << level
+        while True:
+            open_text = _free_runs(free_text, size)
+            places = np.flatnonzero(_free_runs(free_item, size) & np.isin(in_item, in_text[open_text]))
+            if not len(places):
+                break
+            i = int(places[0])
+            t = int(np.argmax(open_text & (in_text == in_item[i])))
+            more = min(len(item) - i, len(text) - t)
+            same = (item[i : i + more] == text[t : t + more]) & free_item[i : i + more] & free_text[t : t + more]
+            words = (more if same.all() else int(np.argmin(same))) + tile_words - 1
+            covered += words
+            free_item[max(0, i - tile_words + 1) : i + words] = False
+            free_text[max(0, t - tile_words + 1) : t + words] = False
+    return covered / (len(item) + tile_words - 1)
 
 
 class _Block:
-    """Benchmark items of one block with the sorted hashes of their word windows."""
+    """Benchmark items of one block: their word windows, and the items of each window hash in sorted order."""
 
     def __init__(self, ids: list[int], texts: list[str], tile_words: int) -> None:
         self.tile_words = tile_words
-        self.ids, self.sizes = np.array(ids, dtype=np.int64), []
-        hashes, owners, places = [], [], []
+        self.ids: list[int] = []
+        self.windows: list[np.ndarray] = []
         for first, data, offsets in text_slices(pc.utf8_lower(pa.array(texts, pa.large_string()))):
             words = hash_words(data, offsets, _PUNCTUATION)
             windows = shingle_hashes(words, tile_words)
-            self.sizes += np.diff(words.bounds).tolist()
-            counts = np.diff(windows.bounds)
-            hashes.append(windows.hashes)
-            owners.append(np.repeat(first + np.arange(len(counts)), counts))
-            places.append(np.arange(len(windows.hashes)) - np.repeat(windows.bounds[:-1], counts))
-        hashes, owners, places = np.concatenate(hashes), np.concatenate(owners), np.concatenate(places)
+            for i in np.flatnonzero(np.diff(words.bounds) >= tile_words).tolist():
+                self.ids.append(ids[first + i])
+                self.windows.append(windows.hashes[windows.bounds[i] : windows.bounds[i + 1]])
+        distinct = [np.unique(w) for w in self.windows]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *distinct])
         order = np.argsort(hashes, kind="stable")
-        order = order[np.array(self.sizes)[owners[order]] >= tile_words]
-        self.hashes, self.owners, self.places = hashes[order], owners[order], places[order]
+        self.hashes = hashes[order]
+        self.owners = np.repeat(np.arange(len(distinct)), [len(d) for d in distinct])[order]
 
     def found(self, windows: np.ndarray, least: float) -> tuple[list[int], float]:
         """Items that tiles of these windows cover to ``least`` or more, and the largest share."""
-        low = np.searchsorted(self.hashes, windows)
-        count = np.searchsorted(self.hashes, windows, "right") - low
-        text_at = np.repeat(np.arange(len(windows)), count)
-        entry = np.arange(len(text_at)) + np.repeat(low - np.cumsum(count) + count, count)
-        owner = self.owners[entry]
-        order = np.argsort(owner, kind="stable")
-        owner, entry, text_at = owner[order], entry[order], text_at[order]
+        distinct = np.unique(windows)
+        low, high = (np.searchsorted(self.hashes, distinct, side) for side in ("left", "right"))
+        owners = np.concatenate([self.owners[a:b] for a, b in zip(low, high, strict=True) if b > a])
         items, most = [], 0.0
-        for part in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(owner)) + 1) if len(owner) else []:
-            i = owner[part[0]]
-            share = tile_coverage(self.places[entry[part]], text_at[part], self.sizes[i], self.tile_words)
+        for owner, shared in zip(*np.unique(owners, return_counts=True), strict=True):
+            item = self.windows[owner]
+            # Shared windows that are apart cover at most tile_words words each.
+            if len(item) == len(np.unique(item)) and shared * self.tile_words < least * (len(item) + self.tile_words - 1):
+                continue
+            share = tile_coverage(item, windows, self.tile_words)
             if share >= least:
-                items.append(int(self.ids[i]))
+                items.append(int(self.ids[owner]))
                 most = max(most, share)
         return items, most
 
