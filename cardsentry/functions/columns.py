@@ -42,8 +42,8 @@ def micros_to_timestamp(c: Column | str) -> Column:
 
 
 def days_to_date(c: Column | str) -> Column:
-    """Epoch day count (possibly negative) -> DATE."""
-    return F.date_from_unix_date(_col(c).cast("int"))
+    """Epoch day count (possibly negative) -> DATE; null for a count that no date can hold."""
+    return F.date_from_unix_date(_col(c).try_cast("int"))
 
 
 def to_second(ts: Column | str) -> Column:

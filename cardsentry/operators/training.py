@@ -19,9 +19,6 @@ from cardsentry.schemas import FEATURES, KEY, LABEL, TRAINING_COLUMNS
 
 QUARANTINE_REASONS: tuple[str, ...] = ("null_label", "null_feature", "nan_feature")
 
-# 2^53: hashes are cut to 53 bits so that the draw is an exact double in [0, 1).
-_TWO_POW_53 = float(2**53)
-
 
 def usable_row() -> Column:
     """True when the label and every feature are present and not NaN."""
@@ -88,35 +85,35 @@ def sampling_fraction(cleaned: DataFrame) -> tuple[int, int, float]:
     return fraud, non_fraud, fraction
 
 
-def uniform_draw(seed: int, columns: tuple[str, ...]) -> Column:
-    """A uniform draw in [0, 1) that depends only on the seed and the listed columns of the row."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
-    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_POW_53)
-
-
-def sample_rows(df: DataFrame, fraction: float, seed: int = 42, key: tuple[str, ...] = TRAINING_COLUMNS) -> DataFrame:
-    """Bernoulli sample without replacement: keep each row with probability ``fraction``.
+def sample_rows(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
+    """Bernoulli sample without replacement: keep each row, copies too, independently with probability ``fraction``.
 
-    The draw hashes the row's ``key`` columns, so it does not change with the
-    partitioning. Rows that are equal in those columns share one draw.
+    The draw follows the partitioning, so write the sample before using it twice.
     """
     if fraction >= 1.0:
         return df
-    return df.where(uniform_draw(seed, key) < F.lit(float(fraction)))
+    return df.where(F.rand(seed) < F.lit(float(fraction)))
 
 
 def balance(cleaned: DataFrame, seed: int = 42) -> DataFrame:
     """Every fraud row plus about as many non-fraud rows; rows with other labels are left out.
 
     When fraud is the majority every row is kept. One filter, no union and no shuffle.
+    Each non-fraud row has a draw of its own; see :func:`stored_balance` for a set to use twice.
     """
     _, _, fraction = sampling_fraction(cleaned)
     keep_other = F.col(LABEL) == 0
     if fraction < 1.0:
-        keep_other = keep_other & (uniform_draw(seed, TRAINING_COLUMNS) < F.lit(float(fraction)))
+        keep_other = keep_other & (F.rand(seed) < F.lit(float(fraction)))
     return cleaned.where((F.col(LABEL) == 1) | keep_other)
 
 
+def stored_balance(cleaned: DataFrame, path: str, seed: int = 42) -> DataFrame:
+    """The balanced set written to ``path`` and read back, so that fit and reports see the same rows."""
+    balance(cleaned, seed).write.mode("overwrite").parquet(path)
+    return cleaned.sparkSession.read.parquet(path)
+
+
 def feature_vectors(cleaned: DataFrame) -> DataFrame:
     """Key, the seven features as ``array<double>`` in model order, and the label."""
     vec = F.array(*[F.col(f).cast("double") for f in FEATURES])

@@ -91,8 +91,8 @@ def test_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     return fit.accuracy(predict_test_set(spark, tables))
 
 
-def _train_balanced(spark: SparkSession, tables: str, seed: int) -> tuple[DataFrame, PipelineModel]:
-    balanced = training.balance(cleaned(spark, tables), seed)
+def _train_balanced(spark: SparkSession, tables: str, work: str, seed: int) -> tuple[DataFrame, PipelineModel]:
+    balanced = training.stored_balance(cleaned(spark, tables), f"{work}/balanced", seed)
     return balanced, fit.train(balanced)
 
 
@@ -106,7 +106,7 @@ def train_fraud_model(spark: SparkSession, tables: str, model_path: str | None =
     """
     work = job_dir(spark, "train_fraud_model")
     model_path = model_path or f"{work}/model"
-    balanced, model = _train_balanced(spark, tables, seed)
+    balanced, model = _train_balanced(spark, tables, work, seed)
     fit.save_model(model, model_path)
 
     test = cleaned(spark, tables, "fraud_test")
@@ -135,8 +135,9 @@ def model_save_reload(spark: SparkSession, tables: str, model_path: str | None =
     probability and prediction, plus the in-memory model's prediction for
     comparison (``same`` is true when both agree).
     """
-    model_path = model_path or f"{job_dir(spark, 'model_save_reload')}/model"
-    _, model = _train_balanced(spark, tables, seed)
+    work = job_dir(spark, "model_save_reload")
+    model_path = model_path or f"{work}/model"
+    _, model = _train_balanced(spark, tables, work, seed)
     fit.save_model(model, model_path)
     fit.save_model(model, model_path)  # a second save must replace the first, not fail or merge
     reloaded = fit.load_model(model_path)

@@ -2,8 +2,8 @@
 
 The topic export is one file, which a file stream reads as one micro-batch.
 To get several micro-batches and a stop in the middle, the export is first laid
-out as segment files by broker time (like a topic's log segments), and the
-scorer reads them one file per trigger. The drill then:
+out as files by broker time (like a topic's log segments), and the scorer
+reads them one file per trigger. The drill then:
 
 1. lands the first half of the segments and runs the scorer; at one batch it
    fails on purpose after the tables are written but before Spark commits the
@@ -34,25 +34,21 @@ class InjectedStop(RuntimeError):
     """Raised by the drill to stop the scorer between the table writes and the commit."""
 
 
-def stage_segments(spark: SparkSession, tables: str, landing: str, segments: range, total: int = SEGMENTS) -> None:
-    """Append the given broker-time segments of the topic export to ``landing``, one file each, in order."""
-    changes = read_changes(spark, table_path(tables, "change_events"))
-    micros = F.unix_micros(F.col("kafka_ts"))
-    lo, hi = changes.agg(F.min(micros), F.max(micros)).first()
-    span = max(1, (hi or 0) - (lo or 0) + 1)
-    seg = F.floor((micros - F.lit(lo or 0)) * F.lit(total) / F.lit(span)).cast("int")
-    tagged = changes.withColumn("_segment", seg)
-    for i in segments:
-        tagged.where(F.col("_segment") == i).drop("_segment").coalesce(1).write.mode("append").parquet(landing)
+def stage_segments(changes: DataFrame, landing: str, files: int) -> None:
+    """Append change records to ``landing`` as files that each hold a span of broker time, written in parallel."""
+    changes.repartitionByRange(files, "kafka_ts").write.mode("append").parquet(landing)
 
 
 def resume_stream_scoring(spark: SparkSession, tables: str) -> DataFrame:
+    """Score the change topic with a stop in the middle of a batch and two restarts; returns the scored table."""
     work = job_dir(spark, "resume_stream_scoring")
     landing = f"{work}/topic"
     checkpoint = f"{work}/checkpoint"
     sinks = ScoringSinks.under(work)
     forest = frozen_forest(spark, tables)
-    half = SEGMENTS // 2
+    changes = read_changes(spark, table_path(tables, "change_events"))
+    middle = changes.agg(F.expr("timestamp_micros((unix_micros(min(kafka_ts)) + unix_micros(max(kafka_ts))) DIV 2)")).first()[0]
+    earlier = F.lit(middle).isNull() | (F.col("kafka_ts") <= F.lit(middle))
 
     def stream() -> DataFrame:
         return read_change_stream(spark, landing, max_files_per_trigger=1)
@@ -63,12 +59,13 @@ def resume_stream_scoring(spark: SparkSession, tables: str) -> DataFrame:
             raise InjectedStop(f"drill: stop after writing batch {batch_id}")
 
     stopped: list[int] = []
-    stage_segments(spark, tables, landing, range(0, half))
+    stage_segments(changes.where(earlier), landing, SEGMENTS // 2)
     try:
         run_until_drained(stream(), forest, sinks, checkpoint, on_written=stop_once)
-    except StreamingQueryException:
-        pass
+    except StreamingQueryException as stop:
+        if InjectedStop.__name__ not in str(stop):
+            raise
     run_until_drained(stream(), forest, sinks, checkpoint)
-    stage_segments(spark, tables, landing, range(half, SEGMENTS))
+    stage_segments(changes.where(~earlier), landing, SEGMENTS // 2)
     run_until_drained(stream(), forest, sinks, checkpoint)
     return sinks.read_scored(spark)

@@ -17,7 +17,7 @@ from cardsentry.operators import model as fit
 from cardsentry.operators import training
 from cardsentry.operators.forest import Forest, saved_forest_nodes
 from cardsentry.plans.common import frozen_forest, labelled_table, working_scored_table
-from cardsentry.sources.changes import read_change_stream
+from cardsentry.sources.changes import stream_topic_table
 from cardsentry.sources.workspace import job_dir
 from cardsentry.streaming.live import (
     read_first_copies,
@@ -27,12 +27,10 @@ from cardsentry.streaming.live import (
 )
 from cardsentry.streaming.scorer import ScoringSinks, run_until_drained
 
-CHANGE_TOPIC_FILE = "change_events.parquet"
-
 
 def change_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change-topic export of a tables folder as a stream."""
-    return read_change_stream(spark, tables, file_glob=CHANGE_TOPIC_FILE, max_files_per_trigger=max_files_per_trigger)
+    return stream_topic_table(spark, tables, "change_events", max_files_per_trigger)
 
 
 def _score_stream(spark: SparkSession, tables: str, job: str, forest: Forest | None = None,
@@ -97,7 +95,8 @@ def train_and_score_changes(spark: SparkSession, tables: str, seed: int = 42) ->
     saved model's tree table, exactly as it does for the frozen forest.
     """
     work = job_dir(spark, "train_and_score_changes")
-    balanced = training.balance(training.prepare_training(labelled_table(spark, tables, "fraud_train")), seed)
+    prepared = training.prepare_training(labelled_table(spark, tables, "fraud_train"))
+    balanced = training.stored_balance(prepared, f"{work}/balanced", seed)
     model_path = f"{work}/model"
     fit.save_model(fit.train(balanced), model_path)
     forest = Forest.from_nodes(saved_forest_nodes(spark, model_path))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.schemas import CHANGE_RECORD_SCHEMA
+from cardsentry.sources.tables import is_folder, table_path
 
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
@@ -34,6 +35,17 @@ def read_change_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
     return reader.parquet(folder)
 
 
+def stream_topic_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A topic export among other tables as a stream, stored as one file or, as large ones are, as a folder of files.
+
+    Raises ``FileNotFoundError`` when there is no such table.
+    """
+    path = table_path(tables, name)
+    if is_folder(spark, path):
+        return read_change_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    return read_change_stream(spark, tables, f"{name}.parquet", max_files_per_trigger)
+
+
 def read_kafka_changes(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """A live Kafka topic as a stream, renamed to the change-record columns.
 

@@ -30,6 +30,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _file_system(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of files; ``FileNotFoundError`` when nothing is there."""
+    files, location = _file_system(spark, path)
+    if not files.exists(location):
+        raise FileNotFoundError(path)
+    return files.getFileStatus(location).isDirectory()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(folder, name))
@@ -38,7 +51,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_labelled(spark: SparkSession, path: str, fmt: str = "parquet", infer_schema: bool = False) -> DataFrame:
     """Read a labelled history (CSV export or Parquet) with the declared schema.
 
-    The export's first, unnamed column is the row index ``_c0``. ``infer_schema``
+    CSV columns are matched by their header; the export's first, unnamed one is
+    the row index ``_c0``. Values that don't fit their type become null. ``infer_schema``
     only exists for exploring an unknown file: inference reads ``zip`` as a number.
     """
     if fmt == "csv":
@@ -48,7 +62,8 @@ def read_labelled(spark: SparkSession, path: str, fmt: str = "parquet", infer_sc
         )
         if infer_schema:
             return reader.option("inferSchema", True).csv(path)
-        return reader.schema(LABELLED_SCHEMA).option("enforceSchema", False).csv(path)
+        raw = reader.csv(path)
+        return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in LABELLED_SCHEMA.fields])
     return spark.read.schema(LABELLED_SCHEMA).parquet(path)
 
 
@@ -67,6 +82,18 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, by_date:
     spark.createDataFrame([], full).write.mode("ignore").partitionBy(*parts).parquet(path)
 
 
+def _folded_path(path: str) -> str:
+    return f"{path.rstrip('/')}.folded_loads"
+
+
+def _folded_loads(spark: SparkSession, path: str) -> set[str]:
+    """Ids of the loads that :func:`replace_table` has merged into one."""
+    files, location = _file_system(spark, _folded_path(path))
+    if not files.exists(location):
+        return set()
+    return {r[LOAD_ID] for r in spark.read.parquet(_folded_path(path)).select(LOAD_ID).distinct().collect()}
+
+
 def write_load(df: DataFrame, path: str, load_id: str, by_date: bool = False, rebalance: bool = False) -> None:
     """Write ``df`` as load ``load_id`` of the table at ``path``, replacing only that load's partitions.
 
@@ -76,6 +103,8 @@ def write_load(df: DataFrame, path: str, load_id: str, by_date: bool = False, re
     outputs and split a crowded day, instead of every task writing a small
     file for every day it holds.
     """
+    if load_id in _folded_loads(df.sparkSession, path):
+        return  # a replay of rows that are part of the replaced table
     out = df
     parts = [LOAD_ID]
     if by_date:
@@ -122,12 +151,16 @@ def replace_table(df: DataFrame, path: str, schema: T.StructType, by_date: bool
 
     ``df`` usually reads the same table, so its lineage is cut first with a
     reliable checkpoint in the shared checkpoint folder: the old files are only
-    deleted once the new rows are safely stored elsewhere.
+    deleted once the new rows are safely stored elsewhere. The ids of the merged
+    loads are remembered, so a batch that is replayed later adds nothing.
     """
+    old = read_written(df.sparkSession, path, schema, by_date, keep_partitions=True)
+    old.select(LOAD_ID).where(F.col(LOAD_ID) != load_id).distinct().coalesce(1).write.mode("append").parquet(_folded_path(path))
     stable = df.select(*schema.fieldNames()).checkpoint(eager=True)
     out = stable
     parts = [LOAD_ID]
     if by_date:
         out = out.withColumn(TXN_DATE, F.to_date(F.col(EVENT_TIME))).hint("rebalance", TXN_DATE)
         parts = [TXN_DATE, LOAD_ID]
-    out.withColumn(LOAD_ID, F.lit(load_id)).write.mode("overwrite").partitionBy(*parts).parquet(path)
+    out = out.withColumn(LOAD_ID, F.lit(load_id)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    out.partitionBy(*parts).parquet(path)

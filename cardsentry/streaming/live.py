@@ -29,6 +29,7 @@ from cardsentry.operators.routing import keep_rows
 from cardsentry.operators.scoring import FOREST_WALK_CTES
 from cardsentry.schemas import EVENT_TIME, FEATURES, LABEL
 from cardsentry.sources.tables import ensure_table, read_written, write_load
+from cardsentry.streaming.scorer import stream_key
 
 HOURLY_SCHEMA = T.StructType(
     [T.StructField("txn_hour", T.TimestampNTZType(), True), T.StructField("fraud_count", T.LongType(), True)]
@@ -97,9 +98,10 @@ def start_first_copies(changes: DataFrame, table: str, checkpoint: str, trigger:
     """Stream the earliest copy per value of each micro-batch into ``table`` (idempotent loads)."""
     spark = changes.sparkSession
     ensure_table(spark, table, FIRST_COPY_SCHEMA)
+    key = stream_key(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_load(first_copies(batch), table, f"batch-{batch_id:012d}")
+        write_load(first_copies(batch), table, f"{key}-{batch_id:012d}")
 
     writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger:

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
+# Python workers import the package from here.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, (ROOT, os.environ.get("PYTHONPATH"))))
+
 INPUT_TABLES = ("fraud_train", "fraud_test", "source_txns", "change_events", "scored_txns", "forest_nodes")
 
 

@@ -54,10 +54,8 @@ def test_short_id_and_category_key(spark, values):
             assert r.key == (key or None)
 
 
-def test_sample_edges_and_partition_independence(spark):
-    df = spark.range(5000).select(F.col("id").cast("string").alias("k"))
-    assert training.sample_rows(df, 1.0, key=("k",)).count() == 5000
-    assert training.sample_rows(df, 0.0, key=("k",)).count() == 0
-    half = sorted(r.k for r in training.sample_rows(df, 0.5, key=("k",)).collect())
-    again = sorted(r.k for r in training.sample_rows(df.repartition(3), 0.5, key=("k",)).collect())
-    assert half == again and 2300 < len(half) < 2700
+def test_equal_rows_are_sampled_independently(spark):
+    df = spark.range(10_000).select(F.lit("copy").alias("k"))
+    assert training.sample_rows(df, 1.0).count() == 10_000
+    assert training.sample_rows(df, 0.0).count() == 0
+    assert 4700 < training.sample_rows(df, 0.5).count() < 5300

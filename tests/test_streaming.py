@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardsentry.operators import alerts, cdc, scoring
 from cardsentry.plans import streams
 from cardsentry.plans.common import frozen_forest
 from cardsentry.schemas import CHANGE_RECORD_SCHEMA
 from cardsentry.sources.changes import read_changes
-from cardsentry.sources.tables import table_path
+from cardsentry.sources.tables import read_written, replace_table, table_path, write_load
 from cardsentry.sources.workspace import job_dir
 from cardsentry.streaming import live
-from cardsentry.streaming.scorer import ScoringSinks, batch_writer, prepare_changes
+from cardsentry.streaming.live import read_first_copies, start_first_copies
+from cardsentry.streaming.scorer import ScoringSinks, batch_writer, prepare_changes, run_until_drained
 from conftest import assert_same_rows, spark_rows
 
 
@@ -137,3 +141,57 @@ def test_outbox_delivery_sends_each_load_once(spark, sf001):
     write(prepare_changes(changes.limit(5), forest), 1)
     deliver_outbox(spark, sinks, f"{work}/delivered", fake_sender)
     assert sent.value == sinks.read_outbox(spark).count()
+
+
+@pytest.fixture
+def made_up_topic(spark, tmp_path):
+    """Two accepted changes and a delete, the latter two with a birth day that fits no date (made up for the test)."""
+    after = {"trans_num": "a-1", "amt": 1.0, "lat": 1.0, "long": 1.0, "city_pop": 1, "unix_time": 1, "merch_lat": 1.0, "merch_long": 1.0, "dob": 3}
+    values = [
+        {"payload": {"op": "c", "after": after}},
+        {"payload": {"op": "c", "after": after | {"trans_num": "b-2", "dob": 2147483648}}},
+        {"payload": {"op": "d", "after": after | {"dob": 2147483648}}},
+    ]
+    rows = [(0, i, dt.datetime(2026, 1, 20), "t", json.dumps(v)) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, CHANGE_RECORD_SCHEMA)
+
+
+def test_a_birth_day_that_fits_no_date_does_not_stop_the_scorer(spark, sf001, made_up_topic, tmp_path):
+    made_up_topic.write.parquet(f"{tmp_path}/change_events.parquet")
+    sinks = ScoringSinks.under(f"{tmp_path}/out")
+    run_until_drained(streams.change_stream(spark, str(tmp_path)), frozen_forest(spark, sf001), sinks, f"{tmp_path}/checkpoint")
+    assert {r.trans_num: r.dob is None for r in sinks.read_scored(spark).collect()} == {"a-1": False, "b-2": True}
+    assert [r.reason for r in sinks.read_rejects(spark).collect()] == ["delete"]
+
+
+def test_a_topic_folder_streams_like_a_single_file(spark, sf001, tmp_path):
+    topic = spark.read.parquet(f"{sf001}/change_events.parquet")
+    topic.repartition(4).write.parquet(f"{tmp_path}/change_events.parquet")
+    as_file = streams.stream_dedupe_changes(spark, sf001)
+    assert_same_rows(spark_rows(streams.stream_dedupe_changes(spark, str(tmp_path))), spark_rows(as_file))
+    assert as_file.count() > 0
+    with pytest.raises(FileNotFoundError):
+        streams.change_stream(spark, f"{tmp_path}/nowhere")
+
+
+def test_a_replay_after_table_replacement_adds_nothing(spark, tmp_path):
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    path = f"{tmp_path}/table"
+    for load in ("s1-0", "s1-1"):
+        write_load(spark.range(5).toDF("x"), path, load)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        replace_table(read_written(spark, path, schema).distinct(), path, schema)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    write_load(spark.range(5).toDF("x"), path, "s1-1")
+    write_load(spark.range(2).toDF("x"), path, "s1-2")
+    assert read_written(spark, path, schema).count() == 7
+
+
+def test_two_streams_into_one_table_keep_each_others_rows(spark, made_up_topic, tmp_path):
+    for name, where in (("one", "kafka_offset = 0"), ("two", "kafka_offset > 0")):
+        made_up_topic.where(where).write.parquet(f"{tmp_path}/{name}/change_events.parquet")
+        query = start_first_copies(streams.change_stream(spark, f"{tmp_path}/{name}"), f"{tmp_path}/first", f"{tmp_path}/{name}-checkpoint", {"availableNow": True})
+        query.awaitTermination()
+    assert read_first_copies(spark, f"{tmp_path}/first").count() == 3
