@@ -71,7 +71,6 @@ def test_balanced_set_is_a_fair_sample(spark, sf001):
     source = spark_rows(cleaned)
     from collections import Counter
     assert not Counter(got) - Counter(source)
-    # The sample does not depend on how the input is partitioned.
 
 
 def test_fraud_majority_keeps_every_row(spark):
