@@ -28,8 +28,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _BLANK = r"\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
 
-ROWS_A_QUERY = 500_000
-KEPT = 800_000  # distinct chunks, and distinct decoded segments, that a worker remembers
+ROWS_A_QUERY = 300_000
+KEPT = 600_000  # distinct chunks, and distinct decoded segments, that a worker remembers
 LONG_WORD = 200
 
 _MERGE = """
@@ -97,7 +97,7 @@ class _Tokenizer:
                     pairs.append(left << 32 | right)
                     merged.append(rank)
                     interrupts.update(r for r in (left, right) if r > rank)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         table = pa.table({"pair": pa.array(pairs, pa.int64()), "rank": pa.array(merged, pa.int64()), "together": [r not in interrupts for r in merged]})
         self._create("merges", table)
         self._create("vocabulary", pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "hex": [t.hex() for t in self.ranks]}))
@@ -236,6 +236,20 @@ def _decode(ranks: bytes):
     return decode
 
 
+def _round_trip(ranks: bytes):
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _encode(ranks)(batches):
+            yield from _decode(ranks)(iter([batch]))
+
+    return both
+
+
+def round_trip(documents: DataFrame, ranks: bytes) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass, so that each task needs one worker and one vocabulary."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.mapInArrow(_round_trip(ranks), "doc_id long, ids array<int>, decoded binary")
+
+
 def encode(documents: DataFrame, ranks: bytes) -> DataFrame:
     """One row per document: doc_id and the token ids of its whole text, without special tokens.
 

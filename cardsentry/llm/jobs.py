@@ -62,9 +62,9 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def token_digests(encoded: DataFrame, ranks: bytes) -> DataFrame:
+def token_digests(documents: DataFrame, ranks: bytes) -> DataFrame:
     """Number of tokens, digest of the ids and digest of the bytes decoded from them, a row a document."""
-    decoded = bpe.decode(encoded, ranks)
+    decoded = bpe.round_trip(documents, ranks)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
@@ -74,7 +74,7 @@ def token_digests(encoded: DataFrame, ranks: bytes) -> DataFrame:
 def document_tokens(spark: SparkSession, tables: str, ranks_path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again; the rank file is by default the multilingual one in ``TOKENIZER_DIR``."""
     ranks = bpe.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return token_digests(bpe.encode(read_table(spark, tables, "documents"), ranks), ranks)
+    return token_digests(read_table(spark, tables, "documents"), ranks)
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -47,7 +47,7 @@ def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, tables: s
 def tokenize(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Number of tokens of each document, with digests of its ids and of the text decoded from them."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return token_digests(bpe.encode(documents, ranks), ranks)
+    return token_digests(documents, ranks)
 
 
 STAGES = [
