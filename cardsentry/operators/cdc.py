@@ -5,8 +5,9 @@ accepted (its after-image can be scored) or it is refused with the first
 matching reason, in this order:
 
 ``tombstone``        the value is null (the marker that follows a delete)
-``malformed``        not JSON, an after field of the wrong type (a quoted number
-                     other than "NaN"), or an ``op`` other than c, r, u, d
+``malformed``        not one JSON value, an after field of the wrong type (a quoted
+                     number other than "NaN", a number for a text), or an ``op``
+                     other than c, r, u, d
 ``delete``           ``op`` is d
 ``no_after_image``   no ``payload`` object, or ``payload.after`` null or absent
 ``missing_id``       ``after.trans_num`` null or absent
@@ -17,7 +18,9 @@ text is kept exactly as sent.
 
 The JSON is parsed once per record against a declared envelope schema that
 names only ``payload.op`` and ``payload.after``, so the rest of the envelope is
-never materialised. A plain ``where`` after the parse would be pushed below the
+never materialised. Text fields are read as variants, which keep the JSON type
+that was sent. The value is parsed as the first item of a list that ends with a
+marker, so anything behind it (text, a second document) is noticed. A plain ``where`` after the parse would be pushed below the
 projection by Catalyst and parse every value a second time; the routing helpers
 below use :func:`cardsentry.operators.routing.keep_rows` instead.
 """
@@ -36,16 +39,10 @@ CORRUPT = "_corrupt_record"
 ENVELOPE = "_envelope"
 REASON = "reason"
 
-ENVELOPE_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "payload",
-            T.StructType([T.StructField("op", T.StringType(), True), T.StructField("after", WIRE_SCHEMA, True)]),
-            True,
-        ),
-        T.StructField(CORRUPT, T.StringType(), True),
-    ]
-)
+TEXT_FIELDS: tuple[str, ...] = tuple(f.name for f in WIRE_SCHEMA.fields if f.dataType == T.StringType())
+_AFTER_SCHEMA = T.StructType([T.StructField(f.name, T.VariantType() if f.name in TEXT_FIELDS else f.dataType) for f in WIRE_SCHEMA.fields])
+_MESSAGE_SCHEMA = T.StructType().add("payload", T.StructType().add("op", T.StringType()).add("after", _AFTER_SCHEMA)).add("end", T.BooleanType())
+ENVELOPE_SCHEMA = T.StructType().add("messages", T.ArrayType(_MESSAGE_SCHEMA)).add(CORRUPT, T.StringType())
 
 # Refusal reasons in the order they are tested, then the outcome of an accepted record.
 REASONS: tuple[str, ...] = ("tombstone", "malformed", "delete", "no_after_image", "missing_id", "invalid_feature")
@@ -56,18 +53,36 @@ RECORD_POSITION: tuple[str, ...] = ("kafka_partition", "kafka_offset")
 WIRE_COLUMNS: tuple[str, ...] = tuple(WIRE_SCHEMA.fieldNames())
 
 
+def _enclosed(value: Column) -> Column:
+    """The value as first item of ``messages``, with the end marker behind it."""
+    return F.concat(F.lit('{"messages": ['), value, F.lit(', {"end": true}]}'))
+
+
 def parse_envelope(value: Column | str = "value") -> Column:
     """Parse a change message permissively; an unparsable message keeps its text in ``_corrupt_record``."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(_enclosed(v), ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
+
+
+def _payload() -> Column:
+    return F.get(f"{ENVELOPE}.messages", F.lit(0))["payload"]
 
 
 def _after(name: str) -> Column:
-    return F.col(f"{ENVELOPE}.payload.after.{name}")
+    field = _payload()["after"][name]
+    return field.cast("string") if name in TEXT_FIELDS else field
 
 
 def _op() -> Column:
-    return F.col(f"{ENVELOPE}.payload.op")
+    return _payload()["op"]
+
+
+def _without_payload(value: Column) -> Column:
+    """Whether a value that doesn't fit the envelope is still one JSON value, only without a payload object."""
+    parsed = F.try_parse_json(_enclosed(value))
+    whole = F.try_variant_get(parsed, "$.messages[1].end", "boolean") & F.try_variant_get(parsed, "$.messages[2]", "variant").isNull()
+    payload = F.schema_of_variant(F.try_variant_get(parsed, "$.messages[0].payload", "variant"))
+    return F.coalesce(whole, F.lit(False)) & ~F.coalesce(payload.startswith("OBJECT"), F.lit(False))
 
 
 def refusal_reason(value: str = "value") -> Column:
@@ -78,14 +93,23 @@ def refusal_reason(value: str = "value") -> Column:
     doubles; those are quoted numbers too, so an infinite after field counts as malformed.
     """
     env = F.col(ENVELOPE)
-    infinite = None
+    infinite = nan = F.lit(False)
     for name in DOUBLE_FEATURES:
-        c = _after(name).isin(float("inf"), float("-inf"))
-        infinite = c if infinite is None else infinite | c
+        infinite = infinite | F.coalesce(_after(name).isin(float("inf"), float("-inf")), F.lit(False))
+        nan = nan | F.isnan(_after(name))
+    # Spark also reads a bare NaN, which isn't JSON; the few records with a NaN are looked at again.
+    bare_nan = F.when(nan, F.try_parse_json(F.col(value)).isNull()).otherwise(F.lit(False))
+    not_text = F.lit(False)
+    for name in TEXT_FIELDS:
+        not_text = not_text | F.coalesce(~F.schema_of_variant(_payload()["after"][name]).isin("STRING", "VOID"), F.lit(False))
+    messages = F.col(f"{ENVELOPE}.messages")
     malformed = (
         env.isNull()
         | F.col(f"{ENVELOPE}.{CORRUPT}").isNotNull()
-        | F.coalesce(infinite, F.lit(False))
+        | ~F.coalesce((F.size(messages) == 2) & F.get(messages, F.lit(1))["end"], F.lit(False))
+        | infinite
+        | not_text
+        | bare_nan
         | (_op().isNotNull() & ~_op().isin(*KNOWN_OPS))
     )
     bad_feature = None
@@ -95,10 +119,9 @@ def refusal_reason(value: str = "value") -> Column:
         bad_feature = p if bad_feature is None else bad_feature | p
     return (
         F.when(F.col(value).isNull(), F.lit("tombstone"))
-        .when(malformed, F.lit("malformed"))
+        .when(malformed, F.when(_without_payload(F.col(value)), F.lit("no_after_image")).otherwise(F.lit("malformed")))
         .when(_op() == "d", F.lit("delete"))
-        .when(F.col(f"{ENVELOPE}.payload").isNull() | F.col(f"{ENVELOPE}.payload.after").isNull(),
-              F.lit("no_after_image"))
+        .when(_payload().isNull() | _payload()["after"].isNull(), F.lit("no_after_image"))
         .when(_after("trans_num").isNull(), F.lit("missing_id"))
         .when(bad_feature, F.lit("invalid_feature"))
     )
@@ -194,14 +217,12 @@ def normalised_changes(classified: DataFrame) -> DataFrame:
 # The refusal rules restated in DuckDB SQL over ``change_events``: relation
 # ``classified`` holds every record with its reason (NULL = accepted), the
 # parsed after-image ``a`` and the change type ``op``.
-_STRING_FIELDS = ("merchant", "category", "first", "last", "gender", "street", "city", "state", "zip", "job",
-                  "trans_num")
 _LONG_FIELDS = ("trans_date_trans_time", "cc_num", "dob", "unix_time")
 _DOUBLE_FIELDS = ("amt", "lat", "long", "merch_lat", "merch_long")
 
 
 def _wrong_type_sql() -> str:
-    checks = [f"coalesce(json_type(a, '$.{f}') NOT IN ('VARCHAR', 'NULL'), false)" for f in _STRING_FIELDS]
+    checks = [f"coalesce(json_type(a, '$.{f}') NOT IN ('VARCHAR', 'NULL'), false)" for f in TEXT_FIELDS]
     checks += [f"coalesce(json_type(a, '$.{f}') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)" for f in _LONG_FIELDS]
     checks.append("coalesce(json_type(a, '$.city_pop') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)")
     checks.append("coalesce(json_type(a, '$.city_pop') IN ('BIGINT', 'UBIGINT') "
@@ -215,7 +236,7 @@ def _wrong_type_sql() -> str:
 
 
 def _wire_value_sql(f: str) -> str:
-    if f in _STRING_FIELDS:
+    if f in TEXT_FIELDS:
         return f"a->>'$.{f}'"
     if f in _DOUBLE_FIELDS:
         return f"CASE WHEN json_type(a, '$.{f}') = 'VARCHAR' THEN 'NaN'::DOUBLE ELSE CAST(a->>'$.{f}' AS DOUBLE) END"
@@ -246,13 +267,12 @@ wire AS (
 classified AS (
   SELECT w.*, CASE
     WHEN w.value IS NULL THEN 'tombstone'
-    WHEN w.j IS NULL OR w.jt <> 'OBJECT'
-      OR coalesce(w.pt NOT IN ('OBJECT', 'NULL'), false)
+    WHEN w.j IS NULL
       OR coalesce(w.at_ NOT IN ('OBJECT', 'NULL'), false)
       OR coalesce(w.at_ = 'OBJECT' AND ({_wrong_type_sql()}), false)
       OR coalesce(w.op NOT IN ('c', 'r', 'u', 'd'), false) THEN 'malformed'
     WHEN w.op = 'd' THEN 'delete'
-    WHEN w.pt IS NULL OR w.pt = 'NULL' OR w.at_ IS NULL OR w.at_ = 'NULL' THEN 'no_after_image'
+    WHEN w.pt IS NULL OR w.pt <> 'OBJECT' OR w.at_ IS NULL OR w.at_ = 'NULL' THEN 'no_after_image'
     WHEN w.trans_num IS NULL THEN 'missing_id'
     WHEN {_BAD_FEATURE_SQL} THEN 'invalid_feature'
   END AS reason

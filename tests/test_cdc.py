@@ -43,20 +43,21 @@ def _typed(name, v):
     return float(v)
 
 
+def _refuse(constant):
+    raise ValueError(constant)
+
+
 def classify_py(value):
     """(reason or None, op, wire after-image) following the refusal rules, written independently of Spark."""
     if value is None:
         return "tombstone", None, None
     try:
-        doc = json.loads(value)
+        doc = json.loads(value, parse_constant=_refuse)
     except ValueError:
         return "malformed", None, None
-    if not isinstance(doc, dict):
-        return "malformed", None, None
-    payload = doc.get("payload")
-    if payload is not None and not isinstance(payload, dict):
-        return "malformed", None, None
-    payload = payload or {}
+    payload = doc.get("payload") if isinstance(doc, dict) else None
+    if not isinstance(payload, dict):
+        return "no_after_image", None, None
     op = payload.get("op")
     after = payload.get("after")
     if after is not None and not isinstance(after, dict):
@@ -136,6 +137,22 @@ EDGE_CASES = [
     (_msg(amt="1.5"), "malformed"),
     (_msg(amt="Infinity"), "malformed"),
     (_msg(op="x"), "malformed"),
+    (_msg() + " and more", "malformed"),
+    (_msg() + _msg(), "malformed"),
+    (_msg() + ", " + _msg(), "malformed"),
+    (_msg() + ', "x": 1', "malformed"),
+    (_msg() + "]} ", "malformed"),
+    (_msg().replace('"', "'"), "malformed"),
+    (_msg(amt=float("nan")), "malformed"),
+    (_msg(zip=1101), "malformed"),
+    (_msg(trans_num=True), "malformed"),
+    (_msg(street={"name": "Main St"}), "malformed"),
+    ("[1, 2]", "no_after_image"),
+    ("5", "no_after_image"),
+    ("null", "no_after_image"),
+    ('{"payload": "x"}', "no_after_image"),
+    ("[1, 2] and more", "malformed"),
+    (" " + _msg() + "\n", None),
     (json.dumps({"payload": {"op": "d", "before": _AFTER, "after": None}}), "delete"),
     (json.dumps({"payload": {"op": "c", "after": None}}), "no_after_image"),
     (json.dumps({"before": None, "after": _AFTER, "op": "c"}), "no_after_image"),
@@ -154,7 +171,7 @@ def test_edge_messages(spark):
     rows = [(0, i, None, "cdc.public.transactions", v) for i, (v, _) in enumerate(EDGE_CASES)]
     df = spark.createDataFrame(rows, CHANGE_RECORD_SCHEMA)
     got = {r.kafka_offset: r.reason for r in cdc.classify(df).select("kafka_offset", "reason").collect()}
-    assert [got[i] for i in range(len(EDGE_CASES))] == [reason for _, reason in EDGE_CASES]
+    assert {v: got[i] for i, (v, _) in enumerate(EDGE_CASES)} == dict(EDGE_CASES)
 
 
 def test_normalised_example(spark):
