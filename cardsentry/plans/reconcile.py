@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators import reconcile, scoring
-from cardsentry.plans.common import frozen_forest, scored_table, source_table, working_scored_table
+from cardsentry.plans.common import frozen_forest, scored_table, source_table
 from cardsentry.schemas import KEY, LABEL, SCORED_SCHEMA
-from cardsentry.sources.tables import append_scored, read_scored, replace_table
+from cardsentry.sources.tables import append_scored, ensure_scored_table, fold_loads, read_scored, replace_table
 from cardsentry.sources.workspace import job_dir
 
 
@@ -44,30 +44,38 @@ def score_source_table(spark: SparkSession, tables: str) -> DataFrame:
     return scoring.score_source(source_table(spark, tables), frozen_forest(spark, tables))
 
 
-def dedupe_scored_table(spark: SparkSession, tables: str) -> DataFrame:
+def dedupe_scored_table(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
     """Collapse rows that retried writes stored twice and replace the scored table with the result.
 
-    The job loads the stored ``scored_txns`` rows into a scored table of its
-    own, replaces that table with its distinct rows and returns it.
+    Without ``table``, the distinct ``scored_txns`` rows of the tables folder
+    become a new scored table. Returns the table read back.
     """
-    path = working_scored_table(spark, tables, f"{job_dir(spark, 'dedupe_scored_table')}/scored")
-    replace_table(reconcile.dedupe_rows(read_scored(spark, path)), path, SCORED_SCHEMA, by_date=True)
+    path = table or f"{job_dir(spark, 'dedupe_scored_table')}/scored"
+    ensure_scored_table(spark, path)
+    stored = read_scored(spark, path) if table else scored_table(spark, tables)
+    replace_table(reconcile.dedupe_rows(stored), path, SCORED_SCHEMA, by_date=True)
     return read_scored(spark, path)
 
 
+def compact_scored_table(spark: SparkSession, table: str) -> DataFrame:
+    """Fold the many small loads of the scored table at ``table`` into few large files; returns the table read back."""
+    fold_loads(spark, table, SCORED_SCHEMA, by_date=True)
+    return read_scored(spark, table)
+
+
 def backfill_unscored_source(spark: SparkSession, tables: str, table: str | None = None,
                              load_id: str = "backfill") -> DataFrame:
     """Score the source rows an outage left unscored and append them to the scored table.
 
     Returns the appended rows. Running it again appends nothing: the rows it
-    wrote now carry the ids it would look for. Without ``table`` a working
-    copy of ``scored_txns`` is used.
+    wrote now carry the ids it would look for. Without ``table``, they are
+    stored beside the ``scored_txns`` of the tables folder.
     """
-    path = table or working_scored_table(spark, tables, f"{job_dir(spark, 'backfill_unscored_source')}/scored")
-    missing = scoring.backfill_rows(source_table(spark, tables), read_scored(spark, path), frozen_forest(spark, tables))
-    # Fix the rows before writing into the table they were derived from.
-    missing = missing.checkpoint(eager=True)
-    load = f"{load_id}-{uuid.uuid4().hex[:12]}"
+    path = table or f"{job_dir(spark, 'backfill_unscored_source')}/scored"
+    ensure_scored_table(spark, path)
+    stored = read_scored(spark, path) if table else scored_table(spark, tables)
+    missing = scoring.backfill_rows(source_table(spark, tables), stored, frozen_forest(spark, tables))
+    load = f"{load_id}-{uuid.uuid4().hex}"
     append_scored(missing, path, load)
     written = read_scored(spark, path, keep_partitions=True).where(F.col("load_id") == load)
     return written.select(*SCORED_SCHEMA.fieldNames())

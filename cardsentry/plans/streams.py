@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsentry.operators import model as fit
 from cardsentry.operators import training
 from cardsentry.operators.forest import Forest, saved_forest_nodes
-from cardsentry.plans.common import frozen_forest, labelled_table, working_scored_table
+from cardsentry.plans.common import frozen_forest, labelled_table, scored_table
 from cardsentry.sources.changes import stream_topic_table
 from cardsentry.sources.workspace import job_dir
 from cardsentry.streaming.live import (
@@ -60,14 +60,15 @@ def stream_alert_outbox(spark: SparkSession, tables: str) -> DataFrame:
 def append_scored_rows(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
     """Append the rows scored from the change stream to an existing scored table; returns the table.
 
-    Without ``table``, a working copy of the stored ``scored_txns`` rows is
-    created first; earlier rows are never rewritten or merged.
+    Without ``table``, the new rows are stored beside the ``scored_txns`` of
+    the tables folder and both are read together. Earlier rows are never
+    copied, rewritten or merged.
     """
     work = job_dir(spark, "append_scored_rows")
-    scored = table or working_scored_table(spark, tables, f"{work}/scored")
-    sinks = ScoringSinks(scored=scored, rejects=f"{work}/rejects", outbox=f"{work}/outbox")
+    sinks = ScoringSinks(scored=table or f"{work}/scored", rejects=f"{work}/rejects", outbox=f"{work}/outbox")
     run_until_drained(change_stream(spark, tables), frozen_forest(spark, tables), sinks, checkpoint=f"{work}/checkpoint")
-    return sinks.read_scored(spark)
+    written = sinks.read_scored(spark)
+    return written if table else scored_table(spark, tables).select(*written.columns).unionByName(written)
 
 
 def stream_fraud_per_hour(spark: SparkSession, tables: str) -> DataFrame:

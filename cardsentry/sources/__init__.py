@@ -9,6 +9,7 @@ from cardsentry.sources.tables import (
     read_scored,
     read_table,
     read_written,
+    fold_loads,
     replace_table,
     table_path,
     write_load,
@@ -28,6 +29,7 @@ __all__ = [
     "read_scored",
     "read_table",
     "read_written",
+    "fold_loads",
     "replace_table",
     "shared_dir",
     "table_path",

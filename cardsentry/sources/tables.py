@@ -10,7 +10,11 @@ freshly created table reads back with the right columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +27,8 @@ from cardsentry.schemas import (
 
 LOAD_ID = "load_id"
 TXN_DATE = "txn_date"
+FOLDED = "folded-"
+FOLDS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (LOAD_ID, "first", "last")])
 
 
 def table_path(folder: str, name: str) -> str:
@@ -82,16 +88,21 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, by_date:
     spark.createDataFrame([], full).write.mode("ignore").partitionBy(*parts).parquet(path)
 
 
-def _folded_path(path: str) -> str:
+def _folds_path(path: str) -> str:
     return f"{path.rstrip('/')}.folded_loads"
 
 
-def _folded_loads(spark: SparkSession, path: str) -> set[str]:
-    """Ids of the loads that :func:`replace_table` has merged into one."""
-    files, location = _file_system(spark, _folded_path(path))
+def _folds(spark: SparkSession, path: str) -> tuple[set[str], dict[str, str]]:
+    """Ids of the folded loads of a table, and the ranges (first to last id) of the loads they stand for."""
+    files, location = _file_system(spark, _folds_path(path))
     if not files.exists(location):
-        return set()
-    return {r[LOAD_ID] for r in spark.read.parquet(_folded_path(path)).select(LOAD_ID).distinct().collect()}
+        return set(), {}
+    rows = spark.read.schema(FOLDS_SCHEMA).parquet(_folds_path(path)).collect()
+    return {r[LOAD_ID] for r in rows}, {first: max(r["last"] for r in rows if r["first"] == first) for first in {r["first"] for r in rows}}
+
+
+def _within(ranges: dict[str, str]) -> Column:
+    return reduce(or_, [F.col(LOAD_ID).between(first, last) for first, last in ranges.items()], F.lit(False))
 
 
 def write_load(df: DataFrame, path: str, load_id: str, by_date: bool = False, rebalance: bool = False) -> None:
@@ -103,8 +114,8 @@ def write_load(df: DataFrame, path: str, load_id: str, by_date: bool = False, re
     outputs and split a crowded day, instead of every task writing a small
     file for every day it holds.
     """
-    if load_id in _folded_loads(df.sparkSession, path):
-        return  # a replay of rows that are part of the replaced table
+    if any(first <= load_id <= last for first, last in _folds(df.sparkSession, path)[1].items()):
+        return  # a replay of rows that a folded load already holds
     out = df
     parts = [LOAD_ID]
     if by_date:
@@ -123,8 +134,13 @@ def write_load(df: DataFrame, path: str, load_id: str, by_date: bool = False, re
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType, by_date: bool = False,
                  keep_partitions: bool = False) -> DataFrame:
-    """Read a table written by :func:`write_load`; by default only its data columns."""
+    """Read a table written by :func:`write_load`; by default only its data columns.
+
+    Loads that a folded one stands for are pruned, and so is a folded load that isn't published yet.
+    """
+    published, replaced = _folds(spark, path)
     df = spark.read.schema(_with_partitions(schema, by_date)).parquet(path)
+    df = df.where(~_within(replaced) & (~F.col(LOAD_ID).startswith(FOLDED) | F.col(LOAD_ID).isin(published)))
     if keep_partitions:
         return df
     return df.select(*schema.fieldNames())
@@ -145,22 +161,50 @@ def read_scored(spark: SparkSession, path: str, keep_partitions: bool = False) -
     return read_written(spark, path, SCORED_SCHEMA, by_date=True, keep_partitions=keep_partitions)
 
 
-def replace_table(df: DataFrame, path: str, schema: T.StructType, by_date: bool = False,
-                  load_id: str = "compacted") -> None:
-    """Replace the whole table at ``path`` with ``df`` (for tables the calling job created).
+def _load_ranges(table: DataFrame, keep_newest: bool) -> dict[str, str]:
+    """The loads of a table as ranges of ids: one for each stream, whose loads are numbered, and one for each other load."""
+    stream = F.regexp_replace(LOAD_ID, r"(?<=-)\d{12}$", "")
+    newest = table.groupBy(stream.alias("stream")).agg(F.max(LOAD_ID).alias("newest"), F.min(LOAD_ID).alias("oldest")).collect()
+    ranges = {}
+    for r in newest:
+        if r.stream == r.newest:
+            ranges[r.newest] = r.newest
+        elif not keep_newest:
+            ranges[f"{r.stream}{0:012d}"] = r.newest
+        elif r.oldest < r.newest:
+            ranges[f"{r.stream}{0:012d}"] = f"{r.stream}{int(r.newest[-12:]) - 1:012d}"
+    return ranges
+
+
+def _publish(df: DataFrame, path: str, ranges: dict[str, str], by_date: bool) -> None:
+    """Write ``df`` as one load, then let it stand for the loads in ``ranges``: one small file switches all readers."""
+    load_id = f"{FOLDED}{uuid.uuid4().hex}"
+    write_load(df, path, load_id, by_date, rebalance=True)
+    rows = [(load_id, first, last) for first, last in ranges.items()] or [(load_id, load_id[:-1], load_id[:-1])]
+    df.sparkSession.createDataFrame(rows, FOLDS_SCHEMA).coalesce(1).write.mode("append").parquet(_folds_path(path))
+
+
+def fold_loads(spark: SparkSession, path: str, schema: T.StructType, by_date: bool = False) -> None:
+    """Store the many small loads of a table as one load of few large files; its rows stay the same.
+
+    Readers see every row once at any time, and a run that stops midway
+    changes nothing for them. Loads folded earlier aren't written again. The
+    newest load of each stream stays as it is, since its batch may still be
+    running or be replayed; replays of older ones add nothing. Don't run it
+    during a bulk load. The replaced files stay on disk, unread.
+    """
+    table = read_written(spark, path, schema, by_date, keep_partitions=True).where(~F.col(LOAD_ID).startswith(FOLDED))
+    ranges = _load_ranges(table, keep_newest=True)
+    if ranges:
+        _publish(table.where(_within(ranges)).select(*schema.fieldNames()), path, ranges, by_date)
 
-    ``df`` usually reads the same table, so its lineage is cut first with a
-    reliable checkpoint in the shared checkpoint folder: the old files are only
-    deleted once the new rows are safely stored elsewhere. The ids of the merged
-    loads are remembered, so a batch that is replayed later adds nothing.
+
+def replace_table(df: DataFrame, path: str, schema: T.StructType, by_date: bool = False) -> None:
+    """Let ``df`` replace all rows of the table at ``path``, which it may read; no other job may write there meanwhile.
+
+    The new rows are written beside the old ones and then published, so a run
+    that stops midway changes nothing, and a batch replayed later adds nothing.
+    The replaced files stay on disk, unread.
     """
     old = read_written(df.sparkSession, path, schema, by_date, keep_partitions=True)
-    old.select(LOAD_ID).where(F.col(LOAD_ID) != load_id).distinct().coalesce(1).write.mode("append").parquet(_folded_path(path))
-    stable = df.select(*schema.fieldNames()).checkpoint(eager=True)
-    out = stable
-    parts = [LOAD_ID]
-    if by_date:
-        out = out.withColumn(TXN_DATE, F.to_date(F.col(EVENT_TIME))).hint("rebalance", TXN_DATE)
-        parts = [TXN_DATE, LOAD_ID]
-    out = out.withColumn(LOAD_ID, F.lit(load_id)).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    out.partitionBy(*parts).parquet(path)
+    _publish(df.select(*schema.fieldNames()), path, _load_ranges(old, keep_newest=False), by_date)

@@ -44,6 +44,16 @@ def test_backfill_appends_once(spark, sf001):
     assert read_scored(spark, path).count() == before + first.count()
 
 
+def test_a_stored_table_is_deduplicated_and_folded_in_place(spark, odd):
+    path = working_scored_table(spark, odd, f"{job_dir(spark, 'test_fold')}/scored")
+    stored = spark_rows(spark.read.parquet(f"{odd}/scored_txns.parquet"))
+    assert_same_rows(spark_rows(jobs.compact_scored_table(spark, path)), stored)
+    distinct = duck_rows(duck(odd), reconcile.DEDUPE_SCORED_TABLE_SQL)
+    assert len(distinct) < len(stored)
+    assert_same_rows(spark_rows(jobs.dedupe_scored_table(spark, odd, table=path)), distinct)
+    assert_same_rows(spark_rows(jobs.compact_scored_table(spark, path)), distinct)
+
+
 def test_history_load_is_idempotent(spark, sf001):
     path = f"{job_dir(spark, 'test_history_load')}/scored"
     working_scored_table(spark, sf001, path)

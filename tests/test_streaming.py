@@ -15,7 +15,7 @@ from cardsentry.plans import streams
 from cardsentry.plans.common import frozen_forest
 from cardsentry.schemas import CHANGE_RECORD_SCHEMA
 from cardsentry.sources.changes import read_changes
-from cardsentry.sources.tables import read_written, replace_table, table_path, write_load
+from cardsentry.sources.tables import fold_loads, read_written, replace_table, table_path, write_load
 from cardsentry.sources.workspace import job_dir
 from cardsentry.streaming import live
 from cardsentry.streaming.live import read_first_copies, start_first_copies
@@ -189,6 +189,31 @@ def test_a_replay_after_table_replacement_adds_nothing(spark, tmp_path):
     assert read_written(spark, path, schema).count() == 7
 
 
+def test_folding_loads_keeps_every_row_once(spark, tmp_path):
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    path = f"{tmp_path}/table"
+    rows = lambda: sorted(r.x for r in read_written(spark, path, schema).collect())
+    loads = lambda: {r.load_id for r in read_written(spark, path, schema, keep_partitions=True).select("load_id").collect()}
+    for batch in range(4):
+        write_load(spark.range(batch, batch + 2).toDF("x"), path, f"s1-{batch:012d}")
+    write_load(spark.range(2).toDF("x"), path, "history")
+    before = rows()
+
+    write_load(spark.range(9).toDF("x"), path, "folded-stopped")  # what a run leaves that stops before it publishes
+    assert rows() == before
+
+    fold_loads(spark, path, schema)
+    assert rows() == before
+    assert len(loads()) == 2 and f"s1-{3:012d}" in loads()  # the newest batch may still be replayed
+    for batch in (1, 3):
+        write_load(spark.range(batch, batch + 2).toDF("x"), path, f"s1-{batch:012d}")
+    assert rows() == before
+    write_load(spark.range(100, 101).toDF("x"), path, f"s1-{4:012d}")
+    fold_loads(spark, path, schema)
+    fold_loads(spark, path, schema)
+    assert rows() == before + [100]
+
+
 def test_two_streams_into_one_table_keep_each_others_rows(spark, made_up_topic, tmp_path):
     for name, where in (("one", "kafka_offset = 0"), ("two", "kafka_offset > 0")):
         made_up_topic.where(where).write.parquet(f"{tmp_path}/{name}/change_events.parquet")
