@@ -115,19 +115,21 @@ _CLEANED_TEST_SQL = (
     "is_fraud FROM fraud_test WHERE is_fraud IS NOT NULL AND " + _USABLE_SQL
 )
 
-PREDICT_TEST_SET_SQL = _FOREST_WALK_SQL.format(candidates=_CLEANED_TEST_SQL) + """
+CLEANED_TEST_WALK_SQL = _FOREST_WALK_SQL.format(candidates=_CLEANED_TEST_SQL)
+
+PREDICT_TEST_SET_SQL = CLEANED_TEST_WALK_SQL + """
 SELECT c.trans_num, c.is_fraud, p.p_fraud, CASE WHEN p.p_fraud > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
 FROM cand c JOIN prob p USING (rid)
 """
 
-CONFUSION_MATRIX_SQL = _FOREST_WALK_SQL.format(candidates=_CLEANED_TEST_SQL) + """
+CONFUSION_MATRIX_SQL = CLEANED_TEST_WALK_SQL + """
 SELECT c.is_fraud, CASE WHEN p.p_fraud > 0.5 THEN 1.0 ELSE 0.0 END AS prediction, CAST(count(*) AS BIGINT) AS count
 FROM cand c JOIN prob p USING (rid)
 GROUP BY 1, 2
 ORDER BY 1, 2
 """
 
-TEST_ACCURACY_SQL = _FOREST_WALK_SQL.format(candidates=_CLEANED_TEST_SQL) + """
+TEST_ACCURACY_SQL = CLEANED_TEST_WALK_SQL + """
 SELECT avg(CASE WHEN c.is_fraud = (CASE WHEN p.p_fraud > 0.5 THEN 1 ELSE 0 END) THEN 1.0 ELSE 0.0 END)::DOUBLE
        AS accuracy
 FROM cand c JOIN prob p USING (rid)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsentry.operators import model as fit
-from cardsentry.operators import scoring, training
-from cardsentry.plans.common import frozen_forest, labelled_table
+from cardsentry.operators import drift, scoring, training
+from cardsentry.plans.common import frozen_forest, labelled_table, source_table
 from cardsentry.schemas import KEY, LABEL, TRAINING_COLUMNS
 from cardsentry.sources.tables import ensure_table, read_written, write_load
 from cardsentry.sources.workspace import job_dir
@@ -86,6 +86,16 @@ def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
     return fit.confusion_matrix(predict_test_set(spark, tables))
 
 
+def fraud_threshold_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """Precision and recall of the frozen forest on the hold-out rows at every alarm threshold."""
+    return drift.threshold_curve(predict_test_set(spark, tables))
+
+
+def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the features of live transactions have moved away from the training history."""
+    return drift.feature_drift(labelled_table(spark, tables, "fraud_train"), source_table(spark, tables))
+
+
 def test_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     """Share of cleaned hold-out rows the frozen forest classifies correctly."""
     return fit.accuracy(predict_test_set(spark, tables))

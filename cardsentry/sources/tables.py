@@ -10,6 +10,7 @@ freshly created table reads back with the right columns.
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import reduce
 from operator import or_
@@ -57,18 +58,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_labelled(spark: SparkSession, path: str, fmt: str = "parquet", infer_schema: bool = False) -> DataFrame:
     """Read a labelled history (CSV export or Parquet) with the declared schema.
 
-    CSV columns are matched by their header; the export's first, unnamed one is
-    the row index ``_c0``. Values that don't fit their type become null. ``infer_schema``
+    CSV columns are matched by their header, in any order; the unnamed one is
+    the row index ``_c0``, and a missing one is an error. Quoted text may hold
+    line breaks, so a file is read by one task: export a large history as many
+    files. Values that don't fit their type become null. ``infer_schema``
     only exists for exploring an unknown file: inference reads ``zip`` as a number.
     """
     if fmt == "csv":
         reader = (
             spark.read.option("header", True).option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("multiLine", True).option("escape", '"')
+            .option("nullValue", "\0")  # stands for an empty field, so that quoted empty text stays text
         )
         if infer_schema:
             return reader.option("inferSchema", True).csv(path)
         raw = reader.csv(path)
+        names = LABELLED_SCHEMA.fieldNames()
+        raw = raw.toDF(*["_c0" if re.fullmatch(r"_c\d+", c) else c for c in raw.columns])
+        if missing := [c for c in names if raw.columns.count(c) != 1]:
+            raise ValueError(f"{path}: columns missing or repeated in the header: {', '.join(missing)}")
         return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in LABELLED_SCHEMA.fields])
     return spark.read.schema(LABELLED_SCHEMA).parquet(path)
 
