@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsentry.operators import alerts, monitor
+from cardsentry.operators import alerts, cases, monitor
 from cardsentry.plans.common import scored_table
 
 
@@ -45,3 +45,8 @@ def fraud_by_category_24h(spark: SparkSession, tables: str, as_of: str = monitor
 def alert_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Alert text for every stored scored row that has an id."""
     return alerts.build_alerts(scored_table(spark, tables))
+
+
+def fraud_case_context(spark: SparkSession, tables: str) -> DataFrame:
+    """Every flagged transaction with what the same card did in the 24 hours before it."""
+    return cases.case_context(scored_table(spark, tables))
