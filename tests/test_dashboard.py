@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -97,8 +98,12 @@ def test_written_scored_table_prunes_days(spark, sf001):
     path = working_scored_table(spark, sf001, f"{job_dir(spark, 'test_pruning')}/scored")
     table = read_scored(spark, path, keep_partitions=True)
     counted = monitor.fraud_cases(table)
-    plan = counted._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(txn_date" in plan and "txn_date#" in plan.split("PartitionFilters")[1][:200]
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)  # show all partition filters
+    try:
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert re.search(r"PartitionFilters: \[[^\]]*\(txn_date#\d+ >= \d{4}-\d\d-\d\d\)", plan)
     assert counted.first().fraud_cases == dashboard.fraud_cases_24h(spark, sf001).first().fraud_cases
 
 
