@@ -1,4 +1,4 @@
-"""URL filter: explicit rules first, then the reputation of hosts with few labelled pages of their own.
+"""URL filter: explicit rules first, then the reputation of hosts, those with few pages included.
 
 A host's share of blocked pages is shrunk towards that of its registered
 domain, this towards that of its suffix, and this towards the overall share:
@@ -79,14 +79,15 @@ def host_reputation(outcomes: DataFrame, prior_strength: float = 10.0, z: float
 def filter_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, block_above: float = 0.5) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, blocked_share.
 
-    Pages that a rule decides are the labelled outcomes from which hosts get
-    their reputation; it decides the other pages. A null url or one without
+    Every page is an outcome for its host, a bad one if a rule blocks it. The
+    reputation that hosts get from these decides the pages without a rule, so
+    a few blocked pages don't block the rest of a host. A null url or one without
     ``://`` has an empty host and path; no rule fits it, and all such pages
     share one reputation. Copies and rows without a page_id each give a row.
     """
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = judged.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
-    outcomes = judged.select("host", (F.col("fit.verdict") == "block").alias("bad"))
+    outcomes = judged.select("host", F.coalesce(F.col("fit.verdict") == "block", F.lit(False)).alias("bad"))
     found = judged.join(host_reputation(outcomes), "host", "left")
     learned = F.when(F.col("lower_bound") > block_above, "block").otherwise("allow")
     return found.select("page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", learned).alias("verdict"), "blocked_share")

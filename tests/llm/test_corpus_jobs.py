@@ -162,6 +162,14 @@ def test_url_rules_and_reputation(spark):
     assert found["bad.one.com"].lower_bound > 0.5 > found["new.one.com"].lower_bound > found["good.one.com"].lower_bound
 
 
+@pytest.mark.parametrize("times", [1, 10, 300])
+def test_a_few_blocked_pages_leave_the_rest_of_a_host(spark, times):
+    paths = ["de/1", "de/2", "en/1", "en/2", "en/3", "es/1", "fr/1"]
+    urls = [f"http://{host}example.com/{p}" for host in ("", "m.") for p in paths] * times
+    rows = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert {(r.path[:4], r.verdict) for r in rows} == {("/de/", "block"), ("/en/", "allow"), ("/es/", "allow"), ("/fr/", "allow")}
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     found = jobs.toxic_documents(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").where("held_out").toPandas()
     assert (found["predicted"] == found["toxic"]).mean() > 0.95
