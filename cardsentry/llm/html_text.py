@@ -17,12 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that never hold article text, and words of a class or id that say the same.
-LEFT_OUT = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
+NO_TEXT = frozenset("head script style template svg canvas".split())
+IN_HEAD = frozenset("head title base link meta script style noscript template".split())
+# Elements that seldom hold article text, and words of a class or id that say the same; _leave_out() has the last word.
+LEFT_OUT = frozenset("noscript nav footer aside button select textarea iframe object dialog menu header".split())
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored sponsor promo banner cookie cookies consent notice notices alert popup modal newsletter "
-    "subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus replies related share social".split()
+    "subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs footer related share social header".split()
 )
+# Classes that tell what an element has, not what it is.
+STATES = re.compile(r"(?<!\S)(?:(?:has|with|no)-\S+|\S+-(?:open|closed|enabled|disabled))(?!\S)")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 ARTICLE = frozenset(("article", "main"))
 # A start tag of the first kind ends an open element of the second, up to the nearest container.
@@ -31,10 +37,11 @@ CONTAINERS = frozenset("body article main section div ul ol dl table blockquote
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "left_out", "in_link", "chars", "link_chars", "tags", "link_tags", "density", "child_sum", "first", "last")
+    __slots__ = ("tag", "parent", "doubt", "left_out", "holds", "plain", "in_link", "chars", "link_chars", "tags", "link_tags", "density", "child_sum", "first", "last")
 
-    def __init__(self, tag: str, parent: _Element | None, left_out: bool, first: int) -> None:
-        self.tag, self.parent, self.left_out, self.first, self.last = tag, parent, left_out, first, first
+    def __init__(self, tag: str, parent: _Element | None, doubt: str, left_out: bool, first: int) -> None:
+        self.tag, self.parent, self.doubt, self.left_out, self.first, self.last = tag, parent, doubt, left_out, first, first
+        self.holds = self.plain = 0
         self.in_link = tag == "a" or bool(parent and parent.in_link)
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.child_sum = 0.0
@@ -45,27 +52,40 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.at = _Element("body", None, False, 0)
+        self.at = _Element("body", None, "", False, 0)
         self.elements = [self.at]
-        self.pieces: list[str | None] = []
+        self.pieces: list[tuple[str, _Element] | None] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.at.tag == "head" and tag not in IN_HEAD:
+            self._close(self.at)  # its end tag may be missing
         if tag in ("html", "body"):
             return
         if tag not in INLINE:
             self.pieces.append(None)
             self._end_implied(tag)
         if tag in VOID:
-            self.pieces.append(" ")
+            self.pieces.append((" ", self.at))
             self.at.tags += 1
             return
-        names = re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-        page_header = (tag == "header" or "header" in names) and not self._inside(ARTICLE)
-        left_out = self.at.left_out or tag in LEFT_OUT or page_header or tag not in ARTICLE and not LEFT_OUT_NAMES.isdisjoint(names) \
-            or "comment" in names or "comments" in names
-        self.at = _Element(tag, self.at, left_out, len(self.pieces))
+        self.at = _Element(tag, self.at, self._doubt(tag, attrs), self.at.left_out or tag in NO_TEXT, len(self.pieces))
         self.elements.append(self.at)
 
+    def _doubt(self, tag: str, attrs: list) -> str:
+        """Why an element may not belong to the article: its tag, its names, or names that tell of comments; empty if nothing says so."""
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        names = set(re.split(r"[^a-z]+", STATES.sub(" ", names))) if names else set()
+        if tag in HEADINGS or tag in ARTICLE:
+            return "comments" if "comment" in names and tag in ARTICLE else ""
+        if not COMMENT_NAMES.isdisjoint(names):
+            return "comments"
+        if (tag == "header" or "header" in names) and self._inside(ARTICLE):
+            names.discard("header")
+            tag = "div" if tag == "header" else tag
+        if tag in LEFT_OUT:
+            return "tag"
+        return "names" if tag == "form" or not LEFT_OUT_NAMES.isdisjoint(names) else ""
+
     def _inside(self, tags: frozenset) -> bool:
         e = self.at
         while e and e.tag not in tags:
@@ -102,7 +122,7 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.at.left_out:
-            self.pieces.append(data)
+            self.pieces.append((data, self.at))
             n = len(data) - data.count(" ")
             self.at.chars += n
             self.at.link_chars += n * self.at.in_link
@@ -117,6 +137,29 @@ class _Page(HTMLParser):
         self.at.last = len(self.pieces)
 
 
+def _leave_out(elements: list[_Element]) -> None:
+    """Leave out the doubtful elements, except those around the article.
+
+    These hold a main element or most of the page's text outside links. If no
+    article element is left then, those that hold one stay too, as do comments
+    that are most of the text.
+    """
+    for e in reversed(elements):
+        e.plain += e.chars - e.link_chars
+        if e.tag in ARTICLE and not e.doubt:
+            e.holds = 2 if e.tag == "main" else max(e.holds, 1)
+        if e.parent and not e.left_out:
+            e.parent.plain += e.plain
+            e.parent.holds = max(e.parent.holds, e.holds)
+    half = elements[0].plain / 2
+    texts = [e for e in elements[1:] if not e.left_out]
+    for least, wrappers in ((2, ("names",)), (1, ("names", "comments"))):
+        for e in texts:
+            e.left_out = e.parent.left_out or bool(e.doubt) and e.holds < least and not (e.doubt in wrappers and e.plain > half)
+        if any(e.tag in ARTICLE and not e.left_out for e in texts):
+            return
+
+
 def _measure(elements: list[_Element]) -> None:
     for e in reversed(elements):  # children come after their parents
         if e.parent and not e.left_out:
@@ -166,11 +209,13 @@ def main_text(html: str) -> str:
     except AssertionError:  # the parser refuses a malformed declaration; what comes before it stands
         page.rawdata = ""
         page.finish()
+    _leave_out(page.elements)
     top = _article(page.elements)
     blocks, block = [], []
     for piece in [*page.pieces[top.first : top.last], None]:
         if piece is not None:
-            block.append(piece)
+            if not piece[1].left_out:
+                block.append(piece[0])
         elif block:
             blocks.append(" ".join("".join(block).split()))
             block = []
@@ -188,7 +233,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text and n_chars (its code points).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    reader comments are left out. Null, empty and tag-only pages have an empty
+    reader comments are left out, unless the article lies in them. Null, empty and tag-only pages have an empty
     text; text without any tag is one block. Rows are independent, so copies
     and rows without an id or url each give their own row.
     """

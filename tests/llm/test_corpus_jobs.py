@@ -93,6 +93,26 @@ def test_main_text_without_an_article_element():
     assert [html_text.main_text(x) for x in ("", "<br>", "a\n b", "<![x<p>")][:3] == ["", "", "a b"]
 
 
+POST = "<h2 id='related-work'>Related work</h2><p>A long first paragraph of text.</p><p>And a second one.</p>"
+MENU = "<nav><a href=x>Home</a></nav><div class=sidebar><p>Latest</p></div>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='content-sidebar-wrap'><main>{POST}</main>{MENU}</div>",
+    f"<div class='content-sidebar-wrap'><article>{POST}</article>{MENU}</div>",
+    f"<div class='sidebar-wrap'>{MENU}<div>{POST}</div></div>",
+    f"<div class='site has-sidebar'>{MENU}<article>{POST}</article></div>",
+    f"<article class='post has-comments'>{POST}<div id=comments><p>I agree</p></div></article>",
+    f"<form action=x>{MENU}<div>{POST}</div><input name=q></form>",
+    f"<form action=x>{MENU}<article>{POST}</article></form>",
+    f"<main><article>{POST}</article><section class=related><article>Another post</article></section></main>",
+    f"<article>{POST}</article><div id=comments><article class=comment>{'<p>I agree with all of this.</p>' * 20}</article></div>",
+    f"<head><title>Title</title><body>{MENU}<div>{POST}</div>",
+])
+def test_names_of_an_element_around_the_article_do_not_drop_it(page):
+    assert html_text.main_text(page) == "Related work\nA long first paragraph of text.\nAnd a second one."
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_counts_across_blocks(spark, tmp_path, block):
     files = {"a": [5, 5, 9, 9, 1, 2, 3, 4, 5, 6, 9, 7], "b": [9], "c": [], "d": [1, 2, 3, 4, 5, 6, 7]}
