@@ -127,8 +127,9 @@ class _Page(HTMLParser):
             self.at.chars += n
             self.at.link_chars += n * self.at.in_link
 
-    def unknown_decl(self, data: str) -> None:
-        """Marked sections such as CDATA hold no text in HTML."""
+    def parse_html_declaration(self, i: int) -> int:
+        """As in HTML, ``<![`` starts a comment that ends at the next ``>``; the parser would refuse unknown sections."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
 
     def finish(self) -> None:
         self.close()
@@ -203,12 +204,8 @@ def _article(elements: list[_Element]) -> _Element:
 def main_text(html: str) -> str:
     """The article of a page, a line a block; empty when the page has no text."""
     page = _Page()
-    try:
-        page.feed(html)
-        page.finish()
-    except AssertionError:  # the parser refuses a malformed declaration; what comes before it stands
-        page.rawdata = ""
-        page.finish()
+    page.feed(html)
+    page.finish()
     _leave_out(page.elements)
     top = _article(page.elements)
     blocks, block = [], []

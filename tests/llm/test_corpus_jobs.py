@@ -93,6 +93,12 @@ def test_main_text_without_an_article_element():
     assert [html_text.main_text(x) for x in ("", "<br>", "a\n b", "<![x<p>")][:3] == ["", "", "a b"]
 
 
+@pytest.mark.parametrize("mark", ["<![foo]>", "<![ endif]-->", "<![endif]-->", "<![if !IE]>", "<![CDATA[x]]>", "<![1]>", "<![>", "<!x>"])
+def test_text_goes_on_after_an_unknown_declaration(mark):
+    assert html_text.main_text(f"<p>One {mark}two.</p><p>Three.</p>") == "One two.\nThree."
+    assert html_text.main_text("<p>see <![1] note</p><p>Three.</p>") == "see\nThree."
+
+
 POST = "<h2 id='related-work'>Related work</h2><p>A long first paragraph of text.</p><p>And a second one.</p>"
 MENU = "<nav><a href=x>Home</a></nav><div class=sidebar><p>Latest</p></div>"
 
