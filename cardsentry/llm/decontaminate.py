@@ -8,7 +8,9 @@ order of the tiles does not matter, so reordered passages are caught too.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,26 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 from cardsentry.llm.arrays import hash_words, mixed, shingle_hashes, text_slices
 
 TILE_WORDS = 5
-BLOCK_CHARS = 8_000_000
+BLOCK_BYTES = 8_000_000
 
 _PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
+# Scripts that put no spaces between words.
+_UNSPACED = "Han Hiragana Katakana Thai Lao Khmer Myanmar Yi Javanese Balinese Tai_Le New_Tai_Lue Tai_Tham Tai_Viet".split()
+
+
+@lru_cache
+def _word_breaks() -> str:
+    """A pattern for what ends a word beyond ASCII: punctuation, symbols and spaces, or (as its group) a character of an unspaced script."""
+    marks = [c for c in range(128, 0x110000) if unicodedata.category(chr(c))[0] in "PSZ" or c in (0x200B, 0xFEFF)]
+    starts = [c for c, before in zip(marks, [0, *marks], strict=False) if c != before + 1]
+    ends = [c for c, after in zip(marks, [*marks[1:], 0], strict=True) if c != after - 1]
+    ranges = "".join(f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in zip(starts, ends, strict=True))
+    return f"[{ranges}]|([{''.join(f'\\p{{{s}}}' for s in _UNSPACED)}])"
+
+
+def _spaced(texts: pa.Array) -> pa.Array:
+    """Lower-case texts whose words are runs of characters other than ASCII punctuation."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), _word_breaks(), " \\1 ")
 
 
 def _free_runs(free: np.ndarray, size: int) -> np.ndarray:
@@ -69,7 +88,7 @@ class _Block:
         self.tile_words = tile_words
         self.ids: list[int] = []
         self.windows: list[np.ndarray] = []
-        for first, data, offsets in text_slices(pc.utf8_lower(pa.array(texts, pa.large_string()))):
+        for first, data, offsets in text_slices(_spaced(pa.array(texts, pa.large_string()))):
             words = hash_words(data, offsets, _PUNCTUATION)
             windows = shingle_hashes(words, tile_words)
             for i in np.flatnonzero(np.diff(words.bounds) >= tile_words).tolist():
@@ -103,7 +122,7 @@ def _mark(block: _Block, least: float):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             items, shares = batch["benchmark_items"].to_pylist(), batch["benchmark_coverage"].to_pylist()
-            for first, data, offsets in text_slices(pc.utf8_lower(batch["text"].cast(pa.large_string()))):
+            for first, data, offsets in text_slices(_spaced(batch["text"].cast(pa.large_string()))):
                 windows, bounds = shingle_hashes(hash_words(data, offsets, _PUNCTUATION), block.tile_words)
                 at = np.searchsorted(block.hashes, windows)
                 hit = block.hashes[np.minimum(at, len(block.hashes) - 1)] == windows
@@ -124,7 +143,8 @@ def with_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_cover
 
     Benchmark items go to the tasks in blocks of bounded size, so a benchmark
     of any size works; documents are never shuffled. Case and punctuation are
-    ignored. Items of fewer than ``tile_words`` words cannot be told from
+    ignored. In scripts without spaces between words, such as Chinese or Thai,
+    each character counts as a word. Items of fewer than ``tile_words`` words cannot be told from
     chance and are not searched. Null and empty texts hold no items. Columns
     of the input with the names of the two results are replaced; all others
     stay, as do repeated rows and rows without an id.
@@ -136,7 +156,7 @@ def with_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_cover
     marked = marked.select(*columns, "benchmark_items", "benchmark_coverage")
     schema = StructType([f for f in marked.schema if f.name in columns]).add("benchmark_items", ArrayType(LongType())).add("benchmark_coverage", DoubleType())
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null")
-    blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
+    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         block = _Block([r["item_id"] for r in rows], [r["text"] for r in rows], tile_words) if rows else None

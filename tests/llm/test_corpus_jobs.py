@@ -143,6 +143,14 @@ def test_benchmark_passages_are_found_in_any_order(spark):
     assert rows[1].benchmark_coverage == 1.0
 
 
+def test_benchmark_passages_in_scripts_without_spaces(spark):
+    items = ["小明有三个苹果，他又买了五个；现在一共有几个苹果？", "電車は午前九時に駅を出発しました。", "แมวสีดำนอนอยู่บนหลังคาบ้าน", "«un»…«deux»—trois“quatre”cinq"]
+    texts = [f"前文很长。{i}后面还有别的句子。" for i in items[:3]] + ["Voici : un deux, trois quatre cinq.", "这里没有任何题目，只是一段普通的文字。"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = decontaminate.with_benchmark_items(documents(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [r.benchmark_items for r in rows] == [[0], [1], [2], [3], []]
+
+
 def shingles(text):
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
