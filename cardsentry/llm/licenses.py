@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 
 
 class Notice(NamedTuple):
-    """A phrase of lower-case words; its ``edits`` apart from ``exact_end`` may be inserted, deleted or replaced characters."""
+    """A phrase of lower-case words; up to ``edits`` characters outside ``exact`` may be inserted, deleted or replaced."""
 
     phrase: str
     label: str
     edits: int
-    exact_end: str = ""
+    exact: str = ""
 
 
-# Short phrases and version numbers stand as they are: one edit turns them into another license.
+# Short phrases, short names and version numbers stand as they are: one edit turns them into another license.
 NOTICES = (
-    Notice("under the mit license", "mit", 2),
+    Notice("under the mit license", "mit", 2, " mit "),
     Notice("apache license version 2", "apache-2", 2, " 2"),
     Notice("cc by nc", "cc-by-nc", 0),
     Notice("gnu general public license", "gpl", 2),
@@ -49,11 +49,12 @@ class _Search:
     def __init__(self, notice: Notice) -> None:
         self.notice = notice
         phrase, n = notice.phrase.encode(), notice.edits + 1
-        loose = phrase.removesuffix(notice.exact_end.encode()) if notice.exact_end else phrase
-        cuts = [len(loose) * i // n for i in range(n + 1)]
-        self.pieces = [(start, loose[start:end]) for start, end in zip(cuts, cuts[1:], strict=False)]
-        within = b"(?:%s){e<=%d}" % (regex.escape(loose, literal_spaces=True), notice.edits)
-        self.pattern = regex.compile(b"(?b)(?<= )" + within + regex.escape(phrase[len(loose) :], literal_spaces=True) + b"(?= )")
+        cuts = [len(phrase) * i // n for i in range(n + 1)]
+        self.pieces = [(start, phrase[start:end]) for start, end in zip(cuts, cuts[1:], strict=False)]
+        exact = notice.exact.encode()
+        parts = phrase.split(exact, 1) if exact else [phrase]
+        within = [b"(?:%s){e<=%d}" % (regex.escape(part, literal_spaces=True), notice.edits) if part else b"" for part in parts]
+        self.pattern = regex.compile(b"(?b)(?<= )" + regex.escape(exact, literal_spaces=True).join(within) + b"(?= )")
         self.length = len(phrase)
 
     def spans(self, words: bytes) -> dict[int, tuple[int, int]]:
@@ -67,10 +68,10 @@ class _Search:
                     seen.add(start)
                     left = max(0, start - self.notice.edits - 1)
                     match = self.pattern.search(words, left, start + self.length + self.notice.edits + 1)
-                    if match:
-                        edits = sum(match.fuzzy_counts)
-                        if match.start() not in found or edits < found[match.start()][1]:
-                            found[match.start()] = match.end(), edits
+                    edits = sum(match.fuzzy_counts) if match else 0
+                    # Each side of the exact part may have all edits, so their sum is checked here.
+                    if match and edits <= self.notice.edits and (match.start() not in found or edits < found[match.start()][1]):
+                        found[match.start()] = match.end(), edits
                 at = words.find(piece, at + 1)
         return _apart(found)
 

@@ -71,6 +71,15 @@ def test_license_notices_with_edits(spark):
     assert not rows[0].notices  # three edits are one too many
 
 
+@pytest.mark.parametrize("text, edits", [
+    ("under the mpl license", []), ("under the mt license", []), ("under the smit license", []), ("under the mit license", [0]),
+    ("under the mit licence", [1]), ("undr the mit licence", [2]), ("undr teh mit licence", []), ("unter the MIT licenses", [2]),
+])
+def test_edits_never_fall_on_the_name_of_a_license(text, edits):
+    words = f" released {text.lower()} ".encode()
+    assert [e for _, e in licenses._Search(licenses.NOTICES[0]).spans(words).values()] == edits
+
+
 @pytest.mark.parametrize("hash_of", [F.md5, lambda text: F.substring(F.md5(text), 1, 1)], ids=["whole hash", "colliding hash"])
 def test_exact_duplicates_match_sql(spark, sf001, hash_of):
     con = duckdb.connect()
