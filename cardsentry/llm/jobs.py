@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import bpe, decontaminate, exact_dedup, html_text, language_id, licenses, near_dedup, toxicity, url_filter
+from cardsentry.llm import bpe, decontaminate, exact_dedup, html_text, language_id, licenses, near_dedup, search, toxicity, url_filter
 from cardsentry.sources.tables import read_table
 
 # The notices whose exact wording is reported on its own.
@@ -82,3 +82,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     documents = read_table(spark, tables, "documents")
     found = language_id.identify_languages(documents, language_id.learn_languages(documents))
     return found.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
