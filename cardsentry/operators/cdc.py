@@ -20,7 +20,8 @@ The JSON is parsed once per record against a declared envelope schema that
 names only ``payload.op`` and ``payload.after``, so the rest of the envelope is
 never materialised. Text fields are read as variants, which keep the JSON type
 that was sent. The value is parsed as the first item of a list that ends with a
-marker, so anything behind it (text, a second document) is noticed. A plain ``where`` after the parse would be pushed below the
+marker made from the value itself, so anything behind it (text, a second
+document) is noticed, even where a value imitates the list. A plain ``where`` after the parse would be pushed below the
 projection by Catalyst and parse every value a second time; the routing helpers
 below use :func:`cardsentry.operators.routing.keep_rows` instead.
 """
@@ -41,7 +42,7 @@ REASON = "reason"
 
 TEXT_FIELDS: tuple[str, ...] = tuple(f.name for f in WIRE_SCHEMA.fields if f.dataType == T.StringType())
 _AFTER_SCHEMA = T.StructType([T.StructField(f.name, T.VariantType() if f.name in TEXT_FIELDS else f.dataType) for f in WIRE_SCHEMA.fields])
-_MESSAGE_SCHEMA = T.StructType().add("payload", T.StructType().add("op", T.StringType()).add("after", _AFTER_SCHEMA)).add("end", T.BooleanType())
+_MESSAGE_SCHEMA = T.StructType().add("payload", T.StructType().add("op", T.StringType()).add("after", _AFTER_SCHEMA)).add("end", T.LongType())
 ENVELOPE_SCHEMA = T.StructType().add("messages", T.ArrayType(_MESSAGE_SCHEMA)).add(CORRUPT, T.StringType())
 
 # Refusal reasons in the order they are tested, then the outcome of an accepted record.
@@ -55,7 +56,23 @@ WIRE_COLUMNS: tuple[str, ...] = tuple(WIRE_SCHEMA.fieldNames())
 
 def _enclosed(value: Column) -> Column:
     """The value as first item of ``messages``, with the end marker behind it."""
-    return F.concat(F.lit('{"messages": ['), value, F.lit(', {"end": true}]}'))
+    return F.concat(F.lit('{"messages": '), _listed(value), F.lit("}"))
+
+
+def _listed(value: Column) -> Column:
+    return F.concat(F.lit("["), value, F.lit(', {"end": '), _end(value).cast("string"), F.lit("}]"))
+
+
+def _end(value: Column) -> Column:
+    """The marker behind a value; nobody can write it into the value, since it would change."""
+    return F.xxhash64(value)
+
+
+def _stands_alone(value: Column) -> Column:
+    """Whether a value is one JSON value, even if it closes the list around it and opens another."""
+    parsed = F.try_parse_json(_listed(value))
+    ended = F.try_variant_get(parsed, "$[1].end", "long") == _end(value)
+    return F.coalesce(ended, F.lit(False)) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
 
 
 def parse_envelope(value: Column | str = "value") -> Column:
@@ -79,10 +96,8 @@ def _op() -> Column:
 
 def _without_payload(value: Column) -> Column:
     """Whether a value that doesn't fit the envelope is still one JSON value, only without a payload object."""
-    parsed = F.try_parse_json(_enclosed(value))
-    whole = F.try_variant_get(parsed, "$.messages[1].end", "boolean") & F.try_variant_get(parsed, "$.messages[2]", "variant").isNull()
-    payload = F.schema_of_variant(F.try_variant_get(parsed, "$.messages[0].payload", "variant"))
-    return F.coalesce(whole, F.lit(False)) & ~F.coalesce(payload.startswith("OBJECT"), F.lit(False))
+    payload = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_listed(value)), "$[0].payload", "variant"))
+    return _stands_alone(value) & ~F.coalesce(payload.startswith("OBJECT"), F.lit(False))
 
 
 def refusal_reason(value: str = "value") -> Column:
@@ -102,11 +117,14 @@ def refusal_reason(value: str = "value") -> Column:
     not_text = F.lit(False)
     for name in TEXT_FIELDS:
         not_text = not_text | F.coalesce(~F.schema_of_variant(_payload()["after"][name]).isin("STRING", "VOID"), F.lit(False))
+    # A value that names the list, perhaps with escaped letters, could have replaced it.
+    imitates = F.when(F.col(value).rlike(r'"messages"|\\u00[67]'), ~_stands_alone(F.col(value))).otherwise(F.lit(False))
     messages = F.col(f"{ENVELOPE}.messages")
     malformed = (
         env.isNull()
         | F.col(f"{ENVELOPE}.{CORRUPT}").isNotNull()
-        | ~F.coalesce((F.size(messages) == 2) & F.get(messages, F.lit(1))["end"], F.lit(False))
+        | ~F.coalesce((F.size(messages) == 2) & (F.get(messages, F.lit(1))["end"] == _end(F.col(value))), F.lit(False))
+        | imitates
         | infinite
         | not_text
         | bare_nan
@@ -251,7 +269,7 @@ _BAD_FEATURE_SQL = " OR ".join(
 
 _CLASSIFIED_CTES = f"""
 parsed AS (
-  SELECT kafka_partition, kafka_offset, value,
+  SELECT kafka_partition, kafka_offset, kafka_ts, value,
          CASE WHEN value IS NOT NULL AND json_valid(value) THEN value::JSON END AS j
   FROM change_events
 ),

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from cardsentry.plans.common import source_table
 from cardsentry.schemas import LABELLED_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_FIELDS
-from cardsentry.sources.tables import ensure_table, read_labelled, read_written, write_load
+from cardsentry.sources.tables import content_digest, ensure_table, read_labelled, read_written, write_load
 from cardsentry.sources.workspace import job_dir
 
 RAW_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in TRANSACTION_FIELDS])
@@ -19,15 +19,19 @@ HISTORY_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), *LABELL
 LOAD_RAW_TRANSACTIONS_SQL = "SELECT * FROM source_txns"
 
 
-def load_raw_transactions(spark: SparkSession, tables: str, table: str | None = None, load_id: str = "raw") -> DataFrame:
+def load_raw_transactions(spark: SparkSession, tables: str, table: str | None = None, load_id: str | None = None) -> DataFrame:
     """Append every ``source_txns`` row, unchanged, to the raw transactions table; returns the table.
 
     The table is created if it is missing; without ``table`` the job makes one
-    of its own. Repeating a load under the same ``load_id`` replaces it.
+    of its own. A load under the ``load_id`` of an earlier one replaces it. By
+    default the id follows from the rows, so loading the same rows again adds
+    nothing and other rows are added.
     """
     path = table or f"{job_dir(spark, 'load_raw_transactions')}/raw"
     ensure_table(spark, path, RAW_SCHEMA, by_date=True)
-    write_load(source_table(spark, tables).select(*TRANSACTION_COLUMNS), path, load_id, by_date=True, rebalance=True)
+    rows = source_table(spark, tables).select(*TRANSACTION_COLUMNS)
+    load_id = load_id or f"raw-{rows.agg(content_digest(rows.columns)).first()[0]}"
+    write_load(rows, path, load_id, by_date=True, rebalance=True)
     return read_written(spark, path, RAW_SCHEMA, by_date=True)
 
 

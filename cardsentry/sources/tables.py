@@ -14,6 +14,7 @@ import re
 import uuid
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from cardsentry.schemas import (
 LOAD_ID = "load_id"
 TXN_DATE = "txn_date"
 FOLDED = "folded-"
-FOLDS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (LOAD_ID, "first", "last")])
+FOLDS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (LOAD_ID, "first", "last", "content")])
 
 
 def table_path(folder: str, name: str) -> str:
@@ -101,13 +102,26 @@ def _folds_path(path: str) -> str:
     return f"{path.rstrip('/')}.folded_loads"
 
 
-def _folds(spark: SparkSession, path: str) -> tuple[set[str], dict[str, str]]:
-    """Ids of the folded loads of a table, and the ranges (first to last id) of the loads they stand for."""
+class _Folds(NamedTuple):
+    """Folded loads of a table, the ranges (first to last id) of the loads they stand for, and the content of those that are no stream's."""
+
+    ids: set[str]
+    replaced: dict[str, str]
+    contents: dict[str, str]
+
+
+def _folds(spark: SparkSession, path: str) -> _Folds:
     files, location = _file_system(spark, _folds_path(path))
     if not files.exists(location):
-        return set(), {}
+        return _Folds(set(), {}, {})
     rows = spark.read.schema(FOLDS_SCHEMA).parquet(_folds_path(path)).collect()
-    return {r[LOAD_ID] for r in rows}, {first: max(r["last"] for r in rows if r["first"] == first) for first in {r["first"] for r in rows}}
+    replaced = {first: max(r["last"] for r in rows if r["first"] == first) for first in {r["first"] for r in rows}}
+    return _Folds({r[LOAD_ID] for r in rows}, replaced, {r["first"]: r["content"] for r in rows if r["content"]})
+
+
+def content_digest(columns: list[str]) -> Column:
+    """Aggregate that is the same for the same rows in any order, repeats counted."""
+    return F.md5(F.concat_ws("-", F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))))
 
 
 def _within(ranges: dict[str, str]) -> Column:
@@ -122,8 +136,14 @@ def write_load(df: DataFrame, path: str, load_id: str, by_date: bool = False, re
     bulk loads: one shuffle on the date lets adaptive execution merge small
     outputs and split a crowded day, instead of every task writing a small
     file for every day it holds.
+
+    Repeating a load that has been folded adds nothing; other rows under its id raise ``ValueError``.
     """
-    if any(first <= load_id <= last for first, last in _folds(df.sparkSession, path)[1].items()):
+    folds = _folds(df.sparkSession, path)
+    if any(first <= load_id <= last for first, last in folds.replaced.items()):
+        content = folds.contents.get(load_id)
+        if content and content != df.agg(content_digest(df.columns)).first()[0]:
+            raise ValueError(f"{path}: load {load_id!r} was folded and held other rows; these need an id of their own")
         return  # a replay of rows that a folded load already holds
     out = df
     parts = [LOAD_ID]
@@ -147,7 +167,7 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType, by_date:
 
     Loads that a folded one stands for are pruned, and so is a folded load that isn't published yet.
     """
-    published, replaced = _folds(spark, path)
+    published, replaced, _ = _folds(spark, path)
     df = spark.read.schema(_with_partitions(schema, by_date)).parquet(path)
     df = df.where(~_within(replaced) & (~F.col(LOAD_ID).startswith(FOLDED) | F.col(LOAD_ID).isin(published)))
     if keep_partitions:
@@ -170,26 +190,26 @@ def read_scored(spark: SparkSession, path: str, keep_partitions: bool = False) -
     return read_written(spark, path, SCORED_SCHEMA, by_date=True, keep_partitions=keep_partitions)
 
 
-def _load_ranges(table: DataFrame, keep_newest: bool) -> dict[str, str]:
-    """The loads of a table as ranges of ids: one for each stream, whose loads are numbered, and one for each other load."""
+def _load_ranges(table: DataFrame, columns: list[str], keep_newest: bool) -> list[tuple[str, str, str | None]]:
+    """The loads of a table as ranges of ids: one for each stream, whose loads are numbered, and one with its content for each other load."""
     stream = F.regexp_replace(LOAD_ID, r"(?<=-)\d{12}$", "")
-    newest = table.groupBy(stream.alias("stream")).agg(F.max(LOAD_ID).alias("newest"), F.min(LOAD_ID).alias("oldest")).collect()
-    ranges = {}
-    for r in newest:
+    found = table.groupBy(stream.alias("stream")).agg(F.max(LOAD_ID).alias("newest"), F.min(LOAD_ID).alias("oldest"), content_digest(columns).alias("content"))
+    ranges = []
+    for r in found.collect():
         if r.stream == r.newest:
-            ranges[r.newest] = r.newest
+            ranges.append((r.newest, r.newest, r.content))
         elif not keep_newest:
-            ranges[f"{r.stream}{0:012d}"] = r.newest
+            ranges.append((f"{r.stream}{0:012d}", r.newest, None))
         elif r.oldest < r.newest:
-            ranges[f"{r.stream}{0:012d}"] = f"{r.stream}{int(r.newest[-12:]) - 1:012d}"
+            ranges.append((f"{r.stream}{0:012d}", f"{r.stream}{int(r.newest[-12:]) - 1:012d}", None))
     return ranges
 
 
-def _publish(df: DataFrame, path: str, ranges: dict[str, str], by_date: bool) -> None:
+def _publish(df: DataFrame, path: str, ranges: list[tuple[str, str, str | None]], by_date: bool) -> None:
     """Write ``df`` as one load, then let it stand for the loads in ``ranges``: one small file switches all readers."""
     load_id = f"{FOLDED}{uuid.uuid4().hex}"
     write_load(df, path, load_id, by_date, rebalance=True)
-    rows = [(load_id, first, last) for first, last in ranges.items()] or [(load_id, load_id[:-1], load_id[:-1])]
+    rows = [(load_id, *r) for r in ranges] or [(load_id, load_id[:-1], load_id[:-1], None)]
     df.sparkSession.createDataFrame(rows, FOLDS_SCHEMA).coalesce(1).write.mode("append").parquet(_folds_path(path))
 
 
@@ -203,9 +223,9 @@ def fold_loads(spark: SparkSession, path: str, schema: T.StructType, by_date: bo
     during a bulk load. The replaced files stay on disk, unread.
     """
     table = read_written(spark, path, schema, by_date, keep_partitions=True).where(~F.col(LOAD_ID).startswith(FOLDED))
-    ranges = _load_ranges(table, keep_newest=True)
+    ranges = _load_ranges(table, schema.fieldNames(), keep_newest=True)
     if ranges:
-        _publish(table.where(_within(ranges)).select(*schema.fieldNames()), path, ranges, by_date)
+        _publish(table.where(_within({first: last for first, last, _ in ranges})).select(*schema.fieldNames()), path, ranges, by_date)
 
 
 def replace_table(df: DataFrame, path: str, schema: T.StructType, by_date: bool = False) -> None:
@@ -216,4 +236,4 @@ def replace_table(df: DataFrame, path: str, schema: T.StructType, by_date: bool
     The replaced files stay on disk, unread.
     """
     old = read_written(df.sparkSession, path, schema, by_date, keep_partitions=True)
-    _publish(df.select(*schema.fieldNames()), path, _load_ranges(old, keep_newest=False), by_date)
+    _publish(df.select(*schema.fieldNames()), path, _load_ranges(old, schema.fieldNames(), keep_newest=False), by_date)

@@ -137,6 +137,11 @@ EDGE_CASES = [
     (_msg(amt="1.5"), "malformed"),
     (_msg(amt="Infinity"), "malformed"),
     (_msg(op="x"), "malformed"),
+    # Made-up values that imitate the list in which a value is parsed.
+    ('{}], "messages": [' + _msg(), "malformed"),
+    ('{}], "\\u006dessages": [' + _msg(), "malformed"),
+    (_msg() + ', {"end": 1}]} junk', "malformed"),
+    (_msg() + ', {"end": true}]} junk', "malformed"),
     (_msg() + " and more", "malformed"),
     (_msg() + _msg(), "malformed"),
     (_msg() + ", " + _msg(), "malformed"),

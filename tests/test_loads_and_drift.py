@@ -7,6 +7,7 @@ import pytest
 from cardsentry.operators import drift
 from cardsentry.plans import history, loads
 from cardsentry.schemas import FEATURES, LABELLED_SCHEMA
+from cardsentry.sources.tables import fold_loads, read_written, write_load
 from conftest import assert_same_rows, duck, duck_rows, spark_rows, tables_dir
 
 
@@ -27,6 +28,26 @@ def test_a_raw_load_keeps_earlier_rows_and_repeats_safely(spark, odd, tmp_path):
     assert counts == [n, n, 2 * n]
 
 
+def test_raw_loads_without_an_id_keep_all_rows(spark, odd, tmp_path):
+    source = spark.read.parquet(f"{odd}/source_txns.parquet")
+    source.limit(40).write.parquet(f"{tmp_path}/later/source_txns.parquet")
+    n, table = source.count(), f"{tmp_path}/raw"
+    counts = [loads.load_raw_transactions(spark, folder, table).count() for folder in (odd, odd, f"{tmp_path}/later")]
+    assert counts == [n, n, n + 40]
+    fold_loads(spark, table, loads.RAW_SCHEMA, by_date=True)
+    assert loads.load_raw_transactions(spark, odd, table).count() == n + 40
+
+
+def test_other_rows_under_a_folded_id_are_refused(spark, tmp_path):
+    schema, table = spark.range(1).toDF("x").schema, f"{tmp_path}/table"
+    write_load(spark.range(5).toDF("x"), table, "monday")
+    fold_loads(spark, table, schema)
+    write_load(spark.range(5).toDF("x"), table, "monday")
+    with pytest.raises(ValueError, match="monday"):
+        write_load(spark.range(6).toDF("x"), table, "monday")
+    assert read_written(spark, table, schema).count() == 5
+
+
 def test_drift_without_live_values_is_unknown(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/fraud_train.parquet")
     found = drift.feature_drift(rows, rows.limit(0)).collect()
