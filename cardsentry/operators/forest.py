@@ -36,6 +36,8 @@ from cardsentry.schemas import FEATURES
 # depth-5 forest (at most 6,300 nodes), far below what Catalyst handles comfortably.
 MAX_FOREST_NODES = 100_000
 MAX_TREE_DEPTH = 30
+# One field more than spark.sql.codegen.maxFields.
+MIN_STRUCT_FIELDS = 101
 
 
 @dataclass(frozen=True)
@@ -166,6 +168,8 @@ class Forest:
             fields.append(f"'t{t}', {self._tree_sql(self.trees[t], 0)}")
             if self._repeats_ids(t):
                 fields.append(f"'n{t}', {self._tree_sql(self.trees[t], 0, count=True)}")
+        # A small forest is padded to the width that keeps it out of whole-stage code generation; see score().
+        fields += [f"'_{i}', 0" for i in range(len(fields), MIN_STRUCT_FIELDS)]
         return F.expr(f"named_struct({', '.join(fields)})")
 
     def fraud_probability(self, shares: Column) -> Column:

@@ -19,6 +19,7 @@ from cardsentry.operators.forest import Forest, saved_forest_nodes
 from cardsentry.plans.common import frozen_forest, labelled_table, scored_table
 from cardsentry.sources.changes import stream_topic_table
 from cardsentry.sources.workspace import job_dir
+from cardsentry.streaming import keyed
 from cardsentry.streaming.live import (
     read_first_copies,
     read_fraud_per_hour,
@@ -89,6 +90,30 @@ def stream_dedupe_changes(spark: SparkSession, tables: str) -> DataFrame:
     return read_first_copies(spark, f"{work}/first_copies")
 
 
+def stream_mirror_source(spark: SparkSession, tables: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Bring a copy of the source transactions table up to date from its change stream; returns its current rows.
+
+    With the ``table`` and ``checkpoint`` of an earlier run it goes on where that one ended.
+    """
+    work = job_dir(spark, "stream_mirror_source")
+    table = table or f"{work}/mirror"
+    keyed.start_mirror(change_stream(spark, tables), table, checkpoint or f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return keyed.read_mirror(spark, table)
+
+
+def stream_card_bursts(spark: SparkSession, tables: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Runs of three or more payments on one card, each within an hour of the one before, over the whole change stream.
+
+    With the ``table`` and ``checkpoint`` of an earlier run it goes on where that one ended.
+    """
+    work = job_dir(spark, "stream_card_bursts")
+    payments = table or f"{work}/payments"
+    keyed.start_card_bursts(change_stream(spark, tables), payments, checkpoint or f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    bursts = f"{work}/bursts"
+    keyed.read_card_bursts(spark, payments).write.parquet(bursts)
+    return spark.read.parquet(bursts)
+
+
 def train_and_score_changes(spark: SparkSession, tables: str, seed: int = 42) -> DataFrame:
     """Train a fresh forest on balanced history, then score the change stream with it.
 

@@ -8,6 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+
+def table_schema(**columns: T.DataType) -> T.StructType:
+    """Schema of a table from its columns' names and types."""
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
 # Model features, in the fixed order of the feature vector.
 FEATURES: tuple[str, ...] = ("amt", "lat", "long", "city_pop", "unix_time", "merch_lat", "merch_long")
 

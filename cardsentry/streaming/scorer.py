@@ -19,7 +19,7 @@ overwrites the first attempt instead of adding rows. Progress lives in the
 checkpoint, so a restarted query resumes after the last committed batch.
 
 A separate step, :func:`deliver_outbox`, drains the outbox through a sender
-the caller supplies and records which loads it delivered.
+the caller supplies and logs every attempt.
 
 Nothing is collected to the driver and there is no shuffle: the whole batch is
 a chain of narrow transformations ending in partitioned Parquet writes. The
@@ -31,18 +31,17 @@ from __future__ import annotations
 
 import hashlib
 import math
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsentry.operators.alerts import build_alerts, deliver_alerts
+from cardsentry.operators.alerts import build_alerts
 from cardsentry.operators.cdc import NORMALISED_CTES, REASON, classify, normalised_fields
+from cardsentry.operators.delivery import ATTEMPT_SCHEMA, Sender, deliver
 from cardsentry.operators.forest import Forest
 from cardsentry.operators.scoring import FOREST_WALK_CTES
 from cardsentry.schemas import ALERT_SCHEMA, LABEL, REJECT_SCHEMA, SCORED_COLUMNS
@@ -209,21 +208,11 @@ FROM cand c JOIN prob p USING (rid)
 )
 
 
-DELIVERED_SCHEMA = T.StructType([T.StructField("outbox_load", T.StringType(), True)])
+def deliver_outbox(spark: SparkSession, sinks: ScoringSinks, log_table: str, send: Sender) -> DataFrame:
+    """Send the outbox messages that no earlier attempt got accepted; see :func:`cardsentry.operators.delivery.deliver`.
 
-
-def deliver_outbox(spark: SparkSession, sinks: ScoringSinks, delivered: str, send: Callable[[str], object]) -> None:
-    """Send the outbox messages of every load not delivered yet, then record those loads in ``delivered``.
-
-    The pending messages are fixed with a reliable checkpoint before sending,
-    so the loads recorded are exactly the loads sent. Delivery is at least
-    once: a failure after sending and before recording resends those loads on
-    the next run, never skips them. Messages go out from the executors.
+    Equal messages about one transaction are one alert, so repeated changes don't repeat it.
     """
-    ensure_table(spark, delivered, DELIVERED_SCHEMA)
-    outbox = read_written(spark, sinks.outbox, ALERT_SCHEMA, keep_partitions=True)
-    done = read_written(spark, delivered, DELIVERED_SCHEMA).select(F.col("outbox_load").alias(LOAD_ID))
-    pending = outbox.join(done, on=LOAD_ID, how="left_anti").checkpoint(eager=True)
-    deliver_alerts(pending, send)
-    loads = pending.select(F.col(LOAD_ID).alias("outbox_load")).distinct()
-    write_load(loads, delivered, f"delivery-{uuid.uuid4().hex[:12]}")
+    outbox = sinks.read_outbox(spark).withColumn("alert_id", F.xxhash64("trans_num", LABEL, "message"))
+    no_attempts = spark.createDataFrame([], ATTEMPT_SCHEMA)
+    return deliver(outbox, no_attempts, log_table, send)

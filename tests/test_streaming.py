@@ -19,7 +19,7 @@ from cardsentry.sources.tables import fold_loads, read_written, replace_table, t
 from cardsentry.sources.workspace import job_dir
 from cardsentry.streaming import live
 from cardsentry.streaming.live import read_first_copies, start_first_copies
-from cardsentry.streaming.scorer import ScoringSinks, batch_writer, prepare_changes, run_until_drained
+from cardsentry.streaming.scorer import ScoringSinks, batch_writer, deliver_outbox, prepare_changes, run_until_drained
 from conftest import assert_same_rows, spark_rows
 
 
@@ -117,30 +117,16 @@ def test_fresh_model_scores_every_accepted_record(spark, sf001):
     assert {r.is_fraud for r in scored.select("is_fraud").distinct().collect()} <= {0, 1}
 
 
-def test_outbox_delivery_sends_each_load_once(spark, sf001):
-    from cardsentry.streaming.scorer import deliver_outbox
-
+def test_outbox_delivery_sends_each_alert_once(spark, sf001):
     work = job_dir(spark, "test_delivery")
     sinks = ScoringSinks.under(work)
     sinks.ensure(spark)
-    forest = frozen_forest(spark, sf001)
     write = batch_writer(sinks, "s-test")
     changes = read_changes(spark, table_path(sf001, "change_events"))
-    write(prepare_changes(changes, forest), 0)
-    sent = spark.sparkContext.accumulator(0)
-
-    def fake_sender(message):
-        # Stands in for a chat client; it only counts the calls.
-        sent.add(1)
-
-    deliver_outbox(spark, sinks, f"{work}/delivered", fake_sender)
-    first = sent.value
-    assert first == sinks.read_outbox(spark).count()
-    deliver_outbox(spark, sinks, f"{work}/delivered", fake_sender)
-    assert sent.value == first
-    write(prepare_changes(changes.limit(5), forest), 1)
-    deliver_outbox(spark, sinks, f"{work}/delivered", fake_sender)
-    assert sent.value == sinks.read_outbox(spark).count()
+    write(prepare_changes(changes, frozen_forest(spark, sf001)), 0)
+    send = lambda message: True  # stands in for a chat client
+    assert deliver_outbox(spark, sinks, f"{work}/log", send).count() == sinks.read_outbox(spark).distinct().count() > 0
+    assert deliver_outbox(spark, sinks, f"{work}/log", send).count() == 0
 
 
 @pytest.fixture
