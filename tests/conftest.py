@@ -18,7 +18,8 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, (ROOT, os.environ.get("PYTHONPATH"))))
 
-INPUT_TABLES = ("fraud_train", "fraud_test", "source_txns", "change_events", "scored_txns", "forest_nodes")
+INPUT_TABLES = ("fraud_train", "fraud_test", "source_txns", "change_events", "scored_txns", "forest_nodes",
+                "alert_outbox", "alert_deliveries")
 
 
 def tables_dir(name: str) -> str:
