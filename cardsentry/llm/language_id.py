@@ -1,9 +1,8 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-Texts are read as lower-case letters with one mark between words. Every letter
-has a 6-bit hash, so an n-gram of up to four letters has a 24-bit hash and a
-model at most 2**24 entries, however much text it counts. Each model keeps
-these hashes in a sorted array beside the log-probabilities of all languages.
+Texts are read as lower-case letters of any script with one mark between words.
+A letter takes 16 bits, so up to four of them make a 64-bit key. Each model
+keeps these keys in a sorted array beside the log-probabilities of all languages.
 """
 
 from __future__ import annotations
@@ -19,26 +18,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 4
-BITS = 6
-SLICE_CHARS = 1 << 21
-# Labelled documents that calibrate the rejection limits; counts cover all documents.
-CALIBRATION_ROWS = 2000
+BITS = 16
+SLICE_CHARS = 1 << 18
 UNKNOWN = "und"
 
 
 @lru_cache
 def _letter_codes() -> np.ndarray:
-    """For every character its letter's code: 1-26 for a-z, a hash from 27 to 63 for others, 0 for what is no letter."""
-    codes = np.zeros(0x110000, dtype=np.uint32)
+    """For every character its lower-case letter's code, 0 for what is no letter; only rare letters beyond 16 bits share one."""
+    codes = np.zeros(0x110000, dtype=np.uint16)
     for c in range(0x110000):
         if chr(c).isalpha():
-            low = ord(chr(c).lower()[0])
-            codes[c] = low - 96 if 97 <= low <= 122 else 27 + low % 37
+            codes[c] = ord(chr(c).lower()[0]) % 0xFFFF + 1
     return codes
 
 
+def _shorter(grams: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` letters of n-grams."""
+    return grams & np.uint64((1 << BITS * order) - 1)
+
+
 def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the four letters that end at each letter of the texts, words apart, and where each text's begin."""
+    """Keys of the four letters that end at each letter of the texts, words apart, and where each text's begin."""
     joined = "\n" + "\n".join(texts) + "\n"
     codes = _letter_codes()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
     ends = np.cumsum([len(t) + 1 for t in texts]) if texts else np.zeros(0, np.int64)
@@ -46,18 +47,18 @@ def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     kept[1:] |= kept[:-1]  # the first mark after a word closes it
     kept[0] = True
     before = np.concatenate([[0], np.cumsum(kept)])
-    codes = codes[kept]
+    codes = codes[kept].astype(np.uint64)
     gram, last = codes.copy(), codes
     for back in range(1, ORDER):
         earlier = np.zeros_like(codes)
         earlier[back:] = codes[:-back]
         last = np.where(last > 0, earlier, 0) if back > 1 else earlier
-        gram |= last << np.uint32(BITS * back)
+        gram |= last << np.uint64(BITS * back)
     return gram[1:], before[np.concatenate([[1], ends + 1])] - 1
 
 
 class _Table(NamedTuple):
-    """One order: sorted n-gram hashes, their log-probabilities by language, and the weight left for shorter ones by history."""
+    """One order: sorted n-gram keys, their log-probabilities by language, and the weight left for shorter ones by history."""
 
     grams: np.ndarray
     log_p: np.ndarray
@@ -84,8 +85,8 @@ class LanguageModel(NamedTuple):
         out = table.log_p[at]
         if not seen.all():
             rare = grams[~seen]
-            shorter = self.log_probabilities(rare & np.uint32((1 << BITS * (order - 1)) - 1), order - 1)
-            at, known = _find(table.histories, rare >> np.uint32(BITS))
+            shorter = self.log_probabilities(_shorter(rare, order - 1), order - 1)
+            at, known = _find(table.histories, rare >> np.uint64(BITS))
             out[~seen] = shorter + np.where(known[:, None], table.log_rest[at], 0)
         return out
 
@@ -93,7 +94,7 @@ class LanguageModel(NamedTuple):
         """Mean negative log-probability a letter by text and language, and the number of letters."""
         grams, bounds = ngrams(texts)
         sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(self.log_probabilities(grams), axis=0, dtype=np.float64)])
-        letters = np.diff(np.concatenate([[0], np.cumsum((grams & 63) > 0)])[bounds])
+        letters = np.diff(np.concatenate([[0], np.cumsum(_shorter(grams, 1) > 0)])[bounds])
         n = np.diff(bounds)
         return (sums[bounds[:-1]] - sums[bounds[1:]]) / np.maximum(n, 1)[:, None], letters
 
@@ -104,13 +105,13 @@ def kneser_ney(counts: pd.DataFrame) -> LanguageModel:
     A shorter n-gram counts once for each letter seen before it.
     """
     languages = sorted(counts["lang"].unique())
-    grams, row = np.unique(counts["gram"].to_numpy(np.uint32), return_inverse=True)
+    grams, row = np.unique(counts["gram"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
     n = np.zeros((len(grams), len(languages)))
     np.add.at(n, (row, np.searchsorted(languages, counts["lang"])), counts["n"].to_numpy(np.float64))
     by_order = [(grams, n)]
     for order in range(ORDER - 1, 0, -1):
         longer, n = by_order[0]
-        grams, row = np.unique(longer & np.uint32((1 << BITS * order) - 1), return_inverse=True)
+        grams, row = np.unique(_shorter(longer, order), return_inverse=True)
         continued = np.zeros((len(grams), len(languages)))
         np.add.at(continued, row, n > 0)
         by_order.insert(0, (grams, continued))
@@ -118,12 +119,12 @@ def kneser_ney(counts: pd.DataFrame) -> LanguageModel:
     for order, (grams, n) in enumerate(by_order, 1):
         once, twice = (n == 1).sum(axis=0), (n == 2).sum(axis=0)
         discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
-        histories, row = np.unique(grams >> np.uint32(BITS), return_inverse=True)
+        histories, row = np.unique(grams >> np.uint64(BITS), return_inverse=True)
         total, kinds = np.zeros((2, len(histories), len(languages)))
         np.add.at(total, row, n)
         np.add.at(kinds, row, n > 0)
         rest = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-        shorter = np.exp(model.log_probabilities(grams & np.uint32((1 << BITS * (order - 1)) - 1), order - 1))
+        shorter = np.exp(model.log_probabilities(_shorter(grams, order - 1), order - 1))
         p = np.maximum(n - discount, 0) / np.maximum(total[row], 1) + rest[row] * shorter
         model.tables.append(_Table(grams, np.log(p).astype(np.float32), histories, np.log(rest).astype(np.float32)))
     return model
@@ -147,7 +148,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = texts[langs == lang].tolist()
             for part in _slices(own):
                 grams, n = np.unique(ngrams(own[part])[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(grams.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(grams.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -159,35 +160,43 @@ def learn_languages(documents: DataFrame) -> LanguageModel | None:
     """Count all documents with a known language, held-out ones apart; None if there are none."""
     known = documents.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = known.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()  # at most 2**24 rows a language
+    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     counts = counts[counts["n"] > 0]
     if counts.empty:
         return None
     model = kneser_ney(counts)
-    sample = known.select("lang", "text", F.xxhash64("doc_id").alias("h")).orderBy("h", "text").limit(CALIBRATION_ROWS)
-    return _calibrated(model, sample.drop("h").mapInArrow(_score(model), _SCORED.replace("doc_id long", "lang string")).toPandas())
+    scored = known.select("lang", "text").mapInArrow(_score(model, ("lang",)), f"lang string, {_SCORED}")
+    e, weight = F.col("cross_entropy"), F.col("letters")
+    moments = scored.where("lang = lang_pred").groupBy("lang").agg(
+        F.count("*").alias("texts"), F.sum(weight).alias("letters"), F.sum(e * weight).alias("first"), F.sum(e * e * weight).alias("second")
+    )
+    return _calibrated(model, moments.toPandas())
+
 
+def _calibrated(model: LanguageModel, moments: pd.DataFrame) -> LanguageModel:
+    """Set, for each language, the mean cross-entropy of its own documents and how it varies, between documents and by length.
 
-def _calibrated(model: LanguageModel, scored: pd.DataFrame) -> LanguageModel:
-    """Set, for each language, the mean cross-entropy of its own documents and how it varies, between documents and by length."""
+    A language with fewer than 20 recognised documents takes the figures of all.
+    """
     limits = np.zeros((len(model.languages), 3))
-    right = scored[(scored["lang"] == scored["lang_pred"])]
     for i, lang in enumerate(model.languages):
-        own = right[right["lang"] == lang]
-        own = own if len(own) >= 20 else right
-        entropy, letters = own["cross_entropy"].to_numpy(), own["letters"].to_numpy()
-        if len(own):
-            mean = np.average(entropy, weights=letters)
-            limits[i] = mean, np.average((entropy - mean) ** 2, weights=letters), np.mean((entropy - mean) ** 2 * letters)
+        own = moments[moments["lang"] == lang]
+        texts, letters, first, second = (own if own["texts"].sum() >= 20 else moments)[["texts", "letters", "first", "second"]].sum()
+        if texts:
+            mean = first / letters
+            spread = max(second - mean * first, 0.0)
+            limits[i] = mean, spread / letters, spread / texts
         else:
             limits[i] = np.inf, 0, 0
     return model._replace(limits=limits)
 
 
-_SCORED = "doc_id long, lang_pred string, score double, cross_entropy double, letters long, accepted boolean"
+_SCORED = "lang_pred string, score double, cross_entropy double, letters long, accepted boolean"
+
 
+def _score(model: LanguageModel, keep: tuple[str, ...], deviations: float = 6.0, margin: float = 1.0):
+    """Scores of the rows' texts behind the columns ``keep``."""
 
-def _score(model: LanguageModel, deviations: float = 6.0, margin: float = 1.0):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
@@ -203,11 +212,10 @@ def _score(model: LanguageModel, deviations: float = 6.0, margin: float = 1.0):
                     mean, between, by_letter = model.limits[best].T
                     accepted = accepted & (own <= mean + margin + deviations * np.sqrt(between + by_letter / np.maximum(letters, 1)))
                 best = np.where(letters > 0, best, len(names) - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.start, part.stop - part.start), pa.array(names[best], pa.string()),
-                     pa.array(np.where(letters > 0, share, 0.0)), pa.array(own), pa.array(letters.astype(np.int64)), pa.array(accepted)],
-                    [batch.schema.names[0], "lang_pred", "score", "cross_entropy", "letters", "accepted"],
-                )
+                columns = [batch[c].slice(part.start, part.stop - part.start) for c in keep]
+                columns += [pa.array(names[best], pa.string()), pa.array(np.where(letters > 0, share, 0.0)), pa.array(own)]
+                columns += [pa.array(letters.astype(np.int64)), pa.array(accepted)]
+                yield pa.RecordBatch.from_arrays(columns, [*keep, *(c.split()[0] for c in _SCORED.split(", "))])
 
     return score
 
@@ -225,4 +233,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     if model is None:
         return rows.selectExpr("doc_id", f"'{UNKNOWN}' AS lang_pred", "0D AS score", "0D AS cross_entropy", "0L AS letters", "false AS accepted")
-    return rows.mapInArrow(_score(model), _SCORED)
+    return rows.mapInArrow(_score(model, ("doc_id",)), f"doc_id long, {_SCORED}")
+
+
+def accepted_documents(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows of ``documents`` that :func:`identify_languages` accepts, unchanged; they aren't shuffled."""
+    if model is None:
+        return documents.where("false")
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.Table.from_batches(_score(model, ())(iter([batch.select(["text"])]))) if batch.num_rows else None
+            yield batch.filter(found["accepted"].combine_chunks()) if found else batch
+
+    return documents.mapInArrow(accept, documents.schema)

@@ -253,9 +253,21 @@ def test_languages_of_held_out_documents(spark, sf001):
 
 def test_language_probabilities_sum_to_one(spark, sf001):
     model = language_id.learn_languages(spark.read.parquet(f"{sf001}/documents.parquet"))
-    histories = np.append(model.tables[3].grams[::499] >> 6, [0, 63 << 12 | 62]).astype(np.uint32)
-    total = sum(np.exp(model.log_probabilities(histories << np.uint32(6) | np.uint32(c))) for c in range(64))
-    assert np.allclose(total, 1, atol=1e-4)
+    bits = np.uint64(language_id.BITS)
+    histories = np.append((model.tables[3].grams >> bits)[::4999], np.array([0, 999 << 32 | 998], np.uint64))
+    letters = np.arange(1 << language_id.BITS, dtype=np.uint64)
+    for history in histories:
+        assert np.allclose(np.exp(model.log_probabilities(history << bits | letters)).sum(axis=0, dtype=float), 1, atol=1e-4)
+
+
+def test_languages_in_other_scripts_are_told_apart(spark):
+    """Two made-up languages that share a script but no letter."""
+    random.seed(6)
+    letters = {"one": range(0x4E00, 0x4E80), "two": range(0x5000, 0x5080)}
+    rows = [(i, "".join(chr(random.choice(letters[lang])) for _ in range(40)), lang) for i in range(300) for lang in ("one", "two")[i % 2 :][:1]]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in language_id.identify_languages(documents, language_id.learn_languages(documents)).collect()}
+    assert all(found[i].lang_pred == lang for i, _, lang in rows)
 
 
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, sf001):
