@@ -24,8 +24,7 @@ def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Documents in a language that the corpus teaches; texts in none, or without a letter, go."""
-    found = language_id.identify_languages(documents, language_id.learn_languages(documents))
-    return _without(documents, found.where("NOT accepted"))
+    return language_id.accepted_documents(documents, language_id.learn_languages(documents))
 
 
 def drop_exact_copies(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
