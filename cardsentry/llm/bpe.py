@@ -13,6 +13,7 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import duckdb
 import numpy as np
@@ -28,7 +29,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _BLANK = r"\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
 
-ROWS_A_QUERY = 300_000
+ROWS_A_QUERY = 100_000
 KEPT = 600_000  # distinct chunks, and distinct decoded segments, that a worker remembers
 LONG_WORD = 200
 
@@ -41,8 +42,8 @@ WITH RECURSIVE step(word, pos, tok, best, gone) AS (
      FROM step WHERE pos <> gone AND best IS NOT NULL
    ), paired AS (
      SELECT word, pos, tok, next, rank << 32 | pos AS key
-     FROM (SELECT word, pos, tok, lead(pos) OVER w AS next, tok << 32 | lead(tok) OVER w AS pair
-           FROM live WINDOW w AS (PARTITION BY word ORDER BY pos)) LEFT JOIN merges USING (pair)
+     FROM (SELECT word, pos, tok, lead(pos) OVER w AS next, CASE WHEN lead(word) OVER w = word THEN tok << 32 | lead(tok) OVER w END AS pair
+           FROM live WINDOW w AS (ORDER BY pos)) LEFT JOIN merges USING (pair)
    ), top AS (
      SELECT word, min(key) AS best, coalesce(arg_min(next, key), -1) AS gone FROM paired GROUP BY word
    )
@@ -97,7 +98,8 @@ class _Tokenizer:
                     pairs.append(left << 32 | right)
                     merged.append(rank)
                     interrupts.update(r for r in (left, right) if r > rank)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        # Queries are small, but for words of millions of letters; nothing may spill to a disk of the machine.
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "1GB", "temp_directory": ""})
         table = pa.table({"pair": pa.array(pairs, pa.int64()), "rank": pa.array(merged, pa.int64()), "together": [r not in interrupts for r in merged]})
         self._create("merges", table)
         self._create("vocabulary", pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "hex": [t.hex() for t in self.ranks]}))
@@ -136,7 +138,7 @@ class _Tokenizer:
     def _merge_rows(self, words: list[bytes], query: str) -> pa.Table:
         sizes = np.array([len(w) for w in words])
         letters = np.frombuffer(b"".join(words), dtype=np.uint8)
-        pos = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        pos = np.arange(len(letters))  # counted through all words, so one sort orders them
         rows = {"word": np.repeat(np.arange(len(words), dtype=np.int32), sizes), "pos": pos.astype(np.int32), "tok": self.bytes[letters]}
         self.db.register("start", pa.table(rows))
         return self.db.sql(query).to_arrow_table()
@@ -170,10 +172,10 @@ class _Tokenizer:
         if len(self.chunks) > KEPT:
             self._forget()
         cut = [_CHUNK.findall(t) for t in texts]
-        new = list(dict.fromkeys(c for chunks in cut for c in chunks if c not in self.chunks))
+        new = list(dict.fromkeys(filterfalse(self.chunks.__contains__, chain.from_iterable(cut))))
         if new:
             self._learn(new)
-        ids, sizes = self._ids_of(np.fromiter((self.chunks[c] for chunks in cut for c in chunks), dtype=np.int64))
+        ids, sizes = self._ids_of(np.fromiter(map(self.chunks.__getitem__, chain.from_iterable(cut)), dtype=np.int64))
         ends = np.concatenate([[0], np.cumsum(sizes)])
         return ids, ends[np.concatenate([[0], np.cumsum([len(c) for c in cut], dtype=np.int64)])]
 
@@ -240,6 +242,7 @@ def _round_trip(ranks: bytes):
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _encode(ranks)(batches):
             yield from _decode(ranks)(iter([batch]))
+        _tokenizer.cache_clear()  # later stages may use this worker, too
 
     return both
 
