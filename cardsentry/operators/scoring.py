@@ -104,7 +104,7 @@ prob AS (
 """
 _FOREST_WALK_SQL = "WITH RECURSIVE " + FOREST_WALK_CTES
 
-_USABLE_SQL = """
+USABLE_SQL = """
 amt IS NOT NULL AND NOT isnan(amt) AND lat IS NOT NULL AND NOT isnan(lat)
 AND long IS NOT NULL AND NOT isnan(long) AND city_pop IS NOT NULL AND unix_time IS NOT NULL
 AND merch_lat IS NOT NULL AND NOT isnan(merch_lat) AND merch_long IS NOT NULL AND NOT isnan(merch_long)
@@ -112,7 +112,7 @@ AND merch_lat IS NOT NULL AND NOT isnan(merch_lat) AND merch_long IS NOT NULL AN
 
 _CLEANED_TEST_SQL = (
     "SELECT row_number() OVER () AS rid, trans_num, amt, lat, long, city_pop, unix_time, merch_lat, merch_long, "
-    "is_fraud FROM fraud_test WHERE is_fraud IS NOT NULL AND " + _USABLE_SQL
+    "is_fraud FROM fraud_test WHERE is_fraud IS NOT NULL AND " + USABLE_SQL
 )
 
 CLEANED_TEST_WALK_SQL = _FOREST_WALK_SQL.format(candidates=_CLEANED_TEST_SQL)
@@ -136,7 +136,7 @@ FROM cand c JOIN prob p USING (rid)
 """
 
 _SOURCE_CANDIDATES_SQL = (
-    "SELECT row_number() OVER () AS rid, * FROM source_txns WHERE trans_num IS NOT NULL AND " + _USABLE_SQL
+    "SELECT row_number() OVER () AS rid, * FROM source_txns WHERE trans_num IS NOT NULL AND " + USABLE_SQL
 )
 
 SCORED_LAYOUT_SQL = """
@@ -155,7 +155,7 @@ BACKFILL_UNSCORED_SOURCE_SQL = _FOREST_WALK_SQL.format(
 ) + SCORED_LAYOUT_SQL
 
 RESCORE_HISTORY_CHANGES_SQL = _FOREST_WALK_SQL.format(
-    candidates="SELECT row_number() OVER () AS rid, * FROM scored_txns WHERE " + _USABLE_SQL
+    candidates="SELECT row_number() OVER () AS rid, * FROM scored_txns WHERE " + USABLE_SQL
 ) + """
 SELECT c.trans_num, c.trans_date_trans_time, c.amt, c.is_fraud AS old_is_fraud,
        CASE WHEN p.p_fraud > 0.5 THEN 1 ELSE 0 END AS new_is_fraud, p.p_fraud

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.operators import cdc
+from cardsentry.plans.common import frozen_forest
 from cardsentry.schemas import REJECT_SCHEMA
 from cardsentry.sources.changes import read_changes
 from cardsentry.sources.tables import ensure_table, read_written, table_path, write_load
 from cardsentry.sources.workspace import job_dir
+from cardsentry.streaming.recovery import recover_rejects
+from cardsentry.streaming.scorer import ScoringSinks
 
 
 def change_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,3 +39,16 @@ def normalise_after_images(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_outcome_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Change records per outcome: ``scored`` or the refusal reason."""
     return cdc.outcome_counts(change_records(spark, tables))
+
+
+def recover_rejected_changes(spark: SparkSession, tables: str, sinks: ScoringSinks | None = None) -> DataFrame:
+    """Score the refused change records whose only fault is their form; returns the recovered rows.
+
+    They are appended to the scored table, get an alert message each and are
+    marked in the quarantine. Without ``sinks``, the topic export's refused
+    records are first written to a new quarantine.
+    """
+    if sinks is None:
+        sinks = ScoringSinks.under(job_dir(spark, "recover_rejected_changes"))
+        reject_change_events(spark, tables, sinks.rejects)
+    return recover_rejects(spark, sinks, frozen_forest(spark, tables))

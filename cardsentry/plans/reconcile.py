@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.operators import reconcile, scoring
+from cardsentry.operators import reconcile, scoring, sync
 from cardsentry.plans.common import frozen_forest, scored_table, source_table
 from cardsentry.schemas import KEY, LABEL, SCORED_SCHEMA
 from cardsentry.sources.tables import append_scored, ensure_scored_table, fold_loads, read_scored, replace_table
@@ -79,3 +79,17 @@ def backfill_unscored_source(spark: SparkSession, tables: str, table: str | None
     append_scored(missing, path, load)
     written = read_scored(spark, path, keep_partitions=True).where(F.col("load_id") == load)
     return written.select(*SCORED_SCHEMA.fieldNames())
+
+
+def sync_scored_table(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Bring the scored table in line with the source table and return it.
+
+    Deleted, outdated and repeated rows go; corrected and missing ones are
+    scored. Readers see the old table until the new one is complete. Without
+    ``table``, the rows of ``scored_txns`` are synced into a new scored table.
+    """
+    path = table or f"{job_dir(spark, 'sync_scored_table')}/scored"
+    ensure_scored_table(spark, path)
+    stored = read_scored(spark, path) if table else scored_table(spark, tables)
+    replace_table(sync.synced_rows(source_table(spark, tables), stored, frozen_forest(spark, tables)), path, SCORED_SCHEMA, by_date=True)
+    return read_scored(spark, path)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cardsentry.operators import reconcile, scoring
+from cardsentry.operators import reconcile, scoring, sync
 from cardsentry.plans import reconcile as jobs
 from cardsentry.plans.common import working_scored_table
-from cardsentry.sources.tables import read_scored
+from cardsentry.sources.tables import read_scored, write_load
 from cardsentry.sources.workspace import job_dir
 from conftest import assert_same_rows, duck, duck_rows, spark_rows, tables_dir
 
@@ -17,6 +17,7 @@ CASES = [
     (jobs.unscored_by_hour, reconcile.UNSCORED_BY_HOUR_SQL),
     (jobs.dedupe_scored_table, reconcile.DEDUPE_SCORED_TABLE_SQL),
     (jobs.amount_mismatches, reconcile.AMOUNT_MISMATCHES_SQL),
+    (jobs.sync_scored_table, sync.SYNC_SCORED_TABLE_SQL),
 ]
 
 
@@ -75,3 +76,25 @@ def test_dedupe_keeps_corrections(spark):
             df = df.withColumn(f, F.lit(None).cast("string"))
     out = reconcile.dedupe_rows(df)
     assert sorted((r.trans_num or "", r.amt or 0.0) for r in out.collect()) == [("", 0.0), ("a", 1.0), ("a", 2.0)]
+
+
+def test_syncing_again_changes_nothing(spark, odd):
+    path = working_scored_table(spark, odd, f"{job_dir(spark, 'test_sync')}/scored")
+    first = spark_rows(jobs.sync_scored_table(spark, odd, table=path))
+    assert_same_rows(first, duck_rows(duck(odd), sync.SYNC_SCORED_TABLE_SQL))
+    assert_same_rows(spark_rows(jobs.sync_scored_table(spark, odd, table=path)), first)
+
+
+def test_a_sync_stopped_midway_leaves_the_old_table(spark, odd, monkeypatch):
+    path = working_scored_table(spark, odd, f"{job_dir(spark, 'test_sync_stop')}/scored")
+    before = spark_rows(read_scored(spark, path))
+
+    def write_and_stop(*args, **options):
+        write_load(*args, **options)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("cardsentry.sources.tables.write_load", write_and_stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.sync_scored_table(spark, odd, table=path)
+    assert_same_rows(spark_rows(read_scored(spark, path)), before)
