@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.operators import calibration, scoring, training
+from cardsentry.operators import behaviour, calibration, scoring, training
 from cardsentry.operators import model as fit
 from cardsentry.operators.forest import Forest, saved_forest_nodes
-from cardsentry.plans.common import frozen_forest
+from cardsentry.plans.common import frozen_forest, labelled_table
 from cardsentry.plans.history import cleaned
 from cardsentry.schemas import KEY, LABEL
 from cardsentry.sources.models import model_in_use, promote_model
@@ -60,3 +60,24 @@ def calibrate_fraud_probability(spark: SparkSession, tables: str, model_path: st
         model.write().overwrite().save(model_path or f"{job_dir(spark, 'calibrate_fraud_probability')}/calibration")
     scored = scoring.predict_labelled(cleaned(spark, tables, "fraud_test"), forest)
     return calibration.calibrate(scored, model).select(KEY, LABEL, "p_fraud", "p_calibrated")
+
+
+def train_behaviour_model(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
+    """Train a fraud model on how payments depart from what is usual; returns the hold-out rows with its score.
+
+    The new folder ``model_path`` gets the ``model``, the table of ``usual``
+    amounts that it scores with, and ``report``: its average precision on the
+    hold-out history beside that of a forest on the seven raw features, trained
+    on the same ``sample``. Raises ``ValueError`` if the history lacks a class.
+    """
+    path = model_path or job_dir(spark, "train_behaviour_model")
+    history, test = (labelled_table(spark, tables, name).where(training.usable_row()) for name in ("fraud_train", "fraud_test"))
+    behaviour.training_sample(history).write.parquet(f"{path}/sample")
+    behaviour.usual_amounts(history).write.parquet(f"{path}/usual")
+    sample, usual = spark.read.parquet(f"{path}/sample"), spark.read.parquet(f"{path}/usual")
+    model = behaviour.train_behaviour(sample, usual)
+    model.save(f"{path}/model")
+    scored = behaviour.score_behaviour(test, usual, model).select(KEY, LABEL, "p_fraud")
+    found = [("behaviour", behaviour.average_precision(scored)), ("raw features", behaviour.average_precision(fit.predict(test, fit.train(sample))))]
+    spark.createDataFrame(found, "model string, average_precision double").coalesce(1).write.parquet(f"{path}/report")
+    return scored
