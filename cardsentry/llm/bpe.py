@@ -18,6 +18,7 @@ from itertools import chain, filterfalse
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ _CHUNK = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
 ROWS_A_QUERY = 100_000
 KEPT = 600_000  # distinct chunks, and distinct decoded segments, that a worker remembers
 LONG_WORD = 200
+SLICE_BYTES = 1 << 19  # of text, or of token ids, that are in work at a time
 
 _MERGE = """
 WITH RECURSIVE step(word, pos, tok, best, gone) AS (
@@ -85,6 +87,11 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def _runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts`` and have these sizes, in a row."""
+    return values[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
+
+
 class _Tokenizer:
     """A DuckDB connection with the merge table and vocabulary, and the chunks already encoded."""
 
@@ -108,8 +115,8 @@ class _Tokenizer:
         self.opens = np.zeros(max(self.ranks.values()) + 1, dtype=bool)
         self.opens[[rank for token, rank in self.ranks.items() if token.startswith(b" ")]] = True
         self.split = regex.compile(SPLIT_PATTERN)
-        self.segments: dict[int, bytes] = {}
         self._forget()
+        self._forget_segments()
 
     def _create(self, name: str, rows: pa.Table) -> None:
         self.db.register("rows", rows)
@@ -120,6 +127,11 @@ class _Tokenizer:
         self.chunks: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def _forget_segments(self) -> None:
+        """Decoded segments by ascending key: where the bytes of each begin in ``decoded``, and how many there are."""
+        self.keys, self.decoded = np.zeros(0, np.uint64), np.zeros(0, np.uint8)
+        self.segments = np.zeros((2, 0), np.int64)
+
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has."""
         ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
@@ -151,8 +163,7 @@ class _Tokenizer:
     def _ids_of(self, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of kept chunks in a row, and how many each has."""
         sizes = self.starts[index + 1] - self.starts[index]
-        ends = np.cumsum(sizes)
-        return self.ids[np.arange(sizes.sum()) + np.repeat(self.starts[index] - ends + sizes, sizes)], sizes
+        return _runs(self.ids, self.starts[index], sizes), sizes
 
     def _learn(self, chunks: list[str]) -> None:
         cut = [self.split.findall(c) for c in chunks]
@@ -192,19 +203,25 @@ class _Tokenizer:
         place = np.arange(len(ids)) - np.repeat(starts[:-1], size)
         keys = np.add.reduceat(mixed((ids.astype(np.uint64) + np.uint64(1)) * base + place.astype(np.uint64)), starts[:-1])
         distinct, first, segment = np.unique(keys, return_index=True, return_inverse=True)
-        distinct = distinct.tolist()
-        if len(self.segments) > KEPT:
-            self.segments = {}
-        new = [i for i, key in enumerate(distinct) if key not in self.segments]
-        if new:
-            n, start = size[first[new]], starts[first[new]]
-            pos = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            self.db.register("ids", pa.table({"segment": np.repeat(np.arange(len(new)), n), "pos": pos, "id": ids[np.repeat(start, n) + pos]}))
-            pieces = self.db.sql(_DECODE).to_arrow_table()["hex"].to_pylist()
-            self.segments.update(zip((distinct[i] for i in new), map(bytes.fromhex, pieces), strict=True))
-        pieces = np.array([self.segments[key] for key in distinct], dtype=object)[segment]
-        at = np.searchsorted(starts, bounds)
-        return [b"".join(pieces[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+        if len(self.keys) > KEPT:
+            self._forget_segments()
+        new = np.searchsorted(self.keys, distinct, "right") == np.searchsorted(self.keys, distinct)
+        if new.any():
+            self._learn_segments(distinct[new], ids, starts[first[new]], size[first[new]])
+        begins, sizes = self.segments[:, np.searchsorted(self.keys, distinct)[segment]]
+        decoded = _runs(self.decoded, begins, sizes).tobytes()
+        at = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, bounds)].tolist()
+        return [decoded[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+
+    def _learn_segments(self, keys: np.ndarray, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        pos = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        self.db.register("ids", pa.table({"segment": np.repeat(np.arange(len(keys)), sizes), "pos": pos, "id": _runs(ids, starts, sizes)}))
+        pieces = self.db.sql(_DECODE).to_arrow_table()["hex"].to_pylist()
+        sizes = np.array([len(p) // 2 for p in pieces], dtype=np.int64)
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.segments = np.insert(self.segments, at, [len(self.decoded) + np.cumsum(sizes) - sizes, sizes], axis=1)
+        self.decoded = np.concatenate([self.decoded, np.frombuffer(bytes.fromhex("".join(pieces)), dtype=np.uint8)])
 
 
 @lru_cache(1)
@@ -212,15 +229,21 @@ def _tokenizer(ranks: bytes) -> _Tokenizer:
     return _Tokenizer(ranks)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], column: str, width: int = 1) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches with about ``SLICE_BYTES`` in ``column``, one row at least; ``width`` is the size of one of its values."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        lengths = pc.binary_length(batch[column]) if width == 1 else pc.list_value_length(batch[column])
+        ends = np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) * width
+        first = 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE_BYTES, "right")))
+            yield batch.slice(first, last - first)
+            first = last
 
 
 def _encode(ranks: bytes):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in _slices(batches, "text"):
             ids, bounds = _tokenizer(ranks).encode([t or "" for t in batch["text"].to_pylist()])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))], ["doc_id", "ids"])
 
@@ -229,7 +252,7 @@ def _encode(ranks: bytes):
 
 def _decode(ranks: bytes):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in _slices(batches, "ids", 4):
             ids = batch["ids"].fill_null([])
             flat = ids.flatten().to_numpy(zero_copy_only=False)
             bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)

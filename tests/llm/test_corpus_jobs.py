@@ -11,6 +11,7 @@ import re
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -243,6 +244,15 @@ def test_bpe_equals_the_public_tokenizer_and_round_trips(spark):
         assert bytes(row.decoded) == (text or "").encode()
 
 
+def test_few_long_texts_are_tokenized_at_a_time():
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    texts = ["some words " * 10_000] * 39 + [None]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(40), "text": texts})
+    parts = list(bpe._round_trip(ranks)(iter([batch])))
+    assert max(p.num_rows for p in parts) < 10
+    assert [t for p in parts for t in p["decoded"].to_pylist()] == [(t or "").encode() for t in texts]
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     found = jobs.document_languages(spark, sf001)
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
