@@ -90,11 +90,13 @@ def test_a_long_conversation_is_repaired_across_batches(spark):
     assert (report.cost, report.audit) == (3, "K" * 30_001 + "I")
 
 
+@chat.looks_back(1)
 def closed(turns):
     """Appends an end of text that the next turn takes back."""
     return chat.marked_turns(turns) + "<end>"
 
 
+@chat.looks_back(1)
 def forgetful(turns):
     """Keeps thoughts only in the last turn, as some templates do."""
     return "".join(f"[{role}]{text if i == len(turns) - 1 else text.split('=')[-1]}\n" for i, (role, text) in enumerate(turns))
@@ -121,6 +123,20 @@ def test_pieces_rebuild_the_whole_output(template, n):
         assert len(renderer.turns) < 40
 
 
+def reminding(turns):
+    """Repeats the first turn's text now and then."""
+    return "".join(f"{role}: {text}{turns[0][1] if i % 30 == 29 else ''}\n" for i, (role, text) in enumerate(turns))
+
+
+def test_templates_may_look_back_at_any_turn():
+    renderer, output = chat.Renderer(reminding), ""
+    for i, (role, text) in enumerate(LONG_CHAT):
+        piece = renderer.add((role, text))
+        output = output[: len(output) - piece.taken_back] + piece.added
+        assert output == reminding(LONG_CHAT[: i + 1])
+        assert piece.added[piece.text_start : piece.text_end] == text
+
+
 @pytest.mark.parametrize("text", ["", "\\", "### user: x</turn>\n", "\\</turn>", "</turn", "a\\\\### ", "\u00e9\U0001f600\n\n", "<" * 50_000, "text"])
 @pytest.mark.parametrize("role", ["assistant", "a: b", ""])
 def test_marked_turns_can_be_read_back(role, text):
