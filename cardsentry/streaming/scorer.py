@@ -56,8 +56,9 @@ from cardsentry.sources.tables import (
 )
 
 
-# Target rows per written file and micro-batch task.
+# Most rows, and most bytes of messages, that a writing task is meant to take.
 ROWS_PER_FILE = 1_000_000
+BYTES_PER_FILE = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -108,22 +109,24 @@ def prepare_changes(changes: DataFrame, forest: Forest) -> DataFrame:
 
 
 def batch_writer(sinks: ScoringSinks, key: str, on_written: Callable[[int], None] | None = None,
-                 rows_per_file: int = ROWS_PER_FILE) -> Callable[[DataFrame, int], None]:
+                 rows_per_file: int = ROWS_PER_FILE, bytes_per_file: int = BYTES_PER_FILE) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of the scorer; it receives :func:`prepare_changes` rows.
 
     ``on_written(batch_id)``, if given, is called after all three tables are
     written and before Spark commits the batch (for metrics or fault drills).
-    The persisted batch is counted and coalesced to about one writing task per
-    ``rows_per_file`` rows, so small micro-batches do not leave one small file
-    per source partition (coalescing merges partitions without a shuffle).
+    The persisted batch is measured and coalesced to about one writing task per
+    ``rows_per_file`` rows or ``bytes_per_file`` bytes of messages, whichever
+    gives more tasks. So small micro-batches do not leave one small file per
+    source partition, and what a task reads does not grow with the batch
+    (coalescing merges partitions without a shuffle).
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{key}-{batch_id:012d}"
         cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = cached.count()
-            prepared = cached.coalesce(max(1, math.ceil(rows / rows_per_file)))
+            rows, size = cached.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0))).first()
+            prepared = cached.coalesce(max(1, math.ceil(rows / rows_per_file), math.ceil(size / bytes_per_file)))
             refused = prepared.where(F.col(REASON).isNotNull())
             write_load(refused.select("kafka_partition", "kafka_offset", "value", REASON), sinks.rejects, load_id)
             scored = prepared.where(F.col(REASON).isNull()).select(*SCORED_COLUMNS)

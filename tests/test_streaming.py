@@ -33,6 +33,16 @@ def test_stream_equals_batch(spark, sf001):
     assert_same_rows(spark_rows(streams.stream_score_changes(spark, sf001)), expected)
 
 
+def test_a_large_batch_is_written_by_several_tasks(spark, sf001, tmp_path):
+    changes = read_changes(spark, table_path(sf001, "change_events")).repartition(8)
+    sinks = ScoringSinks.under(str(tmp_path))
+    sinks.ensure(spark)
+    batch_writer(sinks, "s-test", bytes_per_file=100_000)(prepare_changes(changes, frozen_forest(spark, sf001)), 0)
+    outbox = sinks.read_outbox(spark)
+    assert outbox.select(F.input_file_name()).distinct().count() > 3
+    assert_same_rows(spark_rows(outbox), spark_rows(alerts.build_alerts(_batch_scored(spark, sf001))))
+
+
 def test_outbox_has_one_message_per_scored_row(spark, sf001):
     expected = spark_rows(alerts.build_alerts(_batch_scored(spark, sf001)))
     assert_same_rows(spark_rows(streams.stream_alert_outbox(spark, sf001)), expected)
