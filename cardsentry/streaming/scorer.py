@@ -21,8 +21,9 @@ checkpoint, so a restarted query resumes after the last committed batch.
 A separate step, :func:`deliver_outbox`, drains the outbox through a sender
 the caller supplies and logs every attempt.
 
-Nothing is collected to the driver and there is no shuffle: the whole batch is
-a chain of narrow transformations ending in partitioned Parquet writes. The
+Nothing is collected to the driver: the whole batch is a chain of narrow
+transformations ending in partitioned Parquet writes. Only a batch too large
+for one writing task is shuffled, after scoring, to share it evenly. The
 filters that split the batch run on the persisted rows, so they cannot be
 pushed below the parse or the forest.
 """
@@ -114,11 +115,12 @@ def batch_writer(sinks: ScoringSinks, key: str, on_written: Callable[[int], None
 
     ``on_written(batch_id)``, if given, is called after all three tables are
     written and before Spark commits the batch (for metrics or fault drills).
-    The persisted batch is measured and coalesced to about one writing task per
+    The persisted batch is measured and written by about one task per
     ``rows_per_file`` rows or ``bytes_per_file`` bytes of messages, whichever
     gives more tasks. So small micro-batches do not leave one small file per
-    source partition, and what a task reads does not grow with the batch
-    (coalescing merges partitions without a shuffle).
+    source partition. Larger ones are dealt evenly over their tasks: merging
+    neighbouring partitions instead could give one task all the large ones, as
+    Spark lists a topic's large files first.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -126,7 +128,8 @@ def batch_writer(sinks: ScoringSinks, key: str, on_written: Callable[[int], None
         cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows, size = cached.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0))).first()
-            prepared = cached.coalesce(max(1, math.ceil(rows / rows_per_file), math.ceil(size / bytes_per_file)))
+            tasks = max(1, math.ceil(rows / rows_per_file), math.ceil(size / bytes_per_file))
+            prepared = cached.repartition(tasks) if tasks > 1 else cached.coalesce(1)
             refused = prepared.where(F.col(REASON).isNotNull())
             write_load(refused.select("kafka_partition", "kafka_offset", "value", REASON), sinks.rejects, load_id)
             scored = prepared.where(F.col(REASON).isNull()).select(*SCORED_COLUMNS)

@@ -43,6 +43,19 @@ def test_a_large_batch_is_written_by_several_tasks(spark, sf001, tmp_path):
     assert_same_rows(spark_rows(outbox), spark_rows(alerts.build_alerts(_batch_scored(spark, sf001))))
 
 
+def test_large_source_files_beside_small_ones_are_shared_by_the_writing_tasks(spark, sf001, tmp_path):
+    changes = read_changes(spark, table_path(sf001, "change_events"))
+    few_large = changes.repartition(4)
+    many_small = changes.limit(60).repartition(60)
+    sinks = ScoringSinks.under(str(tmp_path))
+    sinks.ensure(spark)
+    batch_writer(sinks, "s-test", bytes_per_file=100_000)(
+        prepare_changes(few_large.unionByName(many_small), frozen_forest(spark, sf001)), 0)
+    per_task = [r["count"] for r in sinks.read_outbox(spark).groupBy(F.input_file_name()).count().collect()]
+    assert max(per_task) < 2 * sum(per_task) / len(per_task)
+    assert sum(per_task) >= len(_batch_scored(spark, sf001).collect())
+
+
 def test_outbox_has_one_message_per_scored_row(spark, sf001):
     expected = spark_rows(alerts.build_alerts(_batch_scored(spark, sf001)))
     assert_same_rows(spark_rows(streams.stream_alert_outbox(spark, sf001)), expected)
