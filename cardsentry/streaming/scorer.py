@@ -21,11 +21,13 @@ checkpoint, so a restarted query resumes after the last committed batch.
 A separate step, :func:`deliver_outbox`, drains the outbox through a sender
 the caller supplies and logs every attempt.
 
-Nothing is collected to the driver: the whole batch is a chain of narrow
-transformations ending in partitioned Parquet writes. Only a batch too large
-for one writing task is shuffled, after scoring, to share it evenly. The
-filters that split the batch run on the persisted rows, so they cannot be
-pushed below the parse or the forest.
+Nothing is collected to the driver. The messages are dealt evenly over the
+tasks before they are parsed, so one large file or busy topic partition
+neither keeps a single task busy nor is persisted as one block that every
+write reads whole. From there on the batch is a chain of narrow
+transformations ending in partitioned Parquet writes; only a batch too large
+for one writing task is shuffled again. The filters that split the batch run
+on the persisted rows, so they cannot be pushed below the parse or the forest.
 """
 
 from __future__ import annotations
@@ -151,10 +153,12 @@ def start_scoring(changes: DataFrame, forest: Forest, sinks: ScoringSinks, check
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (``{"availableNow": True}``
     for a backfill that stops when the input is drained, ``{"processingTime": "10 seconds"}``
     for a live stream); Spark's default trigger runs batches back to back.
+    Adaptive execution sizes the scoring tasks of every micro-batch
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes`` at most).
     """
     sinks.ensure(changes.sparkSession)
     writer = (
-        prepare_changes(changes, forest)
+        prepare_changes(changes.hint("rebalance"), forest)
         .writeStream.foreachBatch(batch_writer(sinks, stream_key(checkpoint), on_written))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

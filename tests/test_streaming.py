@@ -17,7 +17,7 @@ from cardsentry.schemas import CHANGE_RECORD_SCHEMA
 from cardsentry.sources.changes import read_changes
 from cardsentry.sources.tables import fold_loads, read_written, replace_table, table_path, write_load
 from cardsentry.sources.workspace import job_dir
-from cardsentry.streaming import live
+from cardsentry.streaming import live, scorer
 from cardsentry.streaming.live import read_first_copies, start_first_copies
 from cardsentry.streaming.scorer import ScoringSinks, batch_writer, deliver_outbox, prepare_changes, run_until_drained
 from conftest import assert_same_rows, spark_rows
@@ -110,7 +110,6 @@ def test_stream_dedupe_keeps_earliest_copy(spark, odd):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_streams_match_reference_sql(spark, folder_name):
-    from cardsentry.streaming import scorer
     from conftest import duck, duck_rows, tables_dir
 
     sf001 = tables_dir(folder_name)
@@ -173,6 +172,24 @@ def test_a_birth_day_that_fits_no_date_does_not_stop_the_scorer(spark, sf001, ma
     assert [r.reason for r in sinks.read_rejects(spark).collect()] == ["delete"]
 
 
+def test_the_messages_of_one_large_file_are_shared_by_the_scoring_tasks(spark, sf001, made_up_topic, tmp_path, monkeypatch):
+    made_up_topic.crossJoin(spark.range(1000)).drop("id").coalesce(1).write.parquet(f"{tmp_path}/change_events.parquet")
+    shares = []
+
+    def count_shares(*_):
+        return lambda batch, _: shares.extend(r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(scorer, "batch_writer", count_shares)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    try:
+        run_until_drained(streams.change_stream(spark, str(tmp_path)), frozen_forest(spark, sf001),
+                          ScoringSinks.under(f"{tmp_path}/out"), f"{tmp_path}/checkpoint")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    assert sum(shares) == 3000
+    assert len(shares) > 1 and max(shares) < 2 * sum(shares) / len(shares)
+
+
 def test_a_topic_folder_streams_like_a_single_file(spark, sf001, tmp_path):
     topic = spark.read.parquet(f"{sf001}/change_events.parquet")
     topic.repartition(4).write.parquet(f"{tmp_path}/change_events.parquet")
